@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from marketfold import contracts as K
 from marketfold.functions.text import normalize_city as normalize_city_expr
 from marketfold.functions.typing import typed
+from marketfold.operators import features as X
 from marketfold.operators import marts as M
+from marketfold.operators import profile as P
 from marketfold.operators import quality as Q
+from marketfold.operators import sketches as SK
 from marketfold.operators import staging as S
 from marketfold.plans import layers as L
 from marketfold.plans import raw_load as R
@@ -203,3 +206,287 @@ def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     stored_max = R._stored_max_id(store, K.GEOLOCATION)
     points = read_source(spark, source_dir, "geo_points").select(*K.GEOLOCATION.column_names)
     return Q.surrogate_key(points, stored_max)
+
+
+# -- raw loads -------------------------------------------------------------------
+_PARENTS = {
+    "products": ("categories",),
+    "orders": ("customers",),
+    "items": ("customers", "orders", "categories", "products", "sellers"),
+    "payments": ("customers", "orders"),
+    "reviews": ("customers", "orders"),
+}
+
+
+def _load_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Load the parents a file refers to, then the file, into a fresh
+    store; return the stored raw table (empty when the file is rejected)."""
+    store = Store.fresh(spark, f"load_{name}")
+    wanted = set(_PARENTS.get(name, ())) | {name}
+    tables = [t.name for t in K.RAW_TABLES if t.name in wanted]
+    R.load_sources(spark, source_dir, store, tables)
+    return R.read_table(store, name)
+
+
+def load_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed, checked customers; the whole file is rejected on any violation."""
+    return _load_one(spark, source_dir, "customers")
+
+
+def load_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Geolocation points with a generated id; repeats kept."""
+    return _load_one(spark, source_dir, "geolocation")
+
+
+def load_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category translation table keyed by Portuguese name."""
+    return _load_one(spark, source_dir, "categories")
+
+
+def load_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed, checked sellers."""
+    return _load_one(spark, source_dir, "sellers")
+
+
+def load_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with integer counts and unknown categories set to NULL."""
+    return _load_one(spark, source_dir, "products")
+
+
+def load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with parsed timestamps, checked against stored customers."""
+    return _load_one(spark, source_dir, "orders")
+
+
+def load_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines checked against stored orders, products and sellers."""
+    return _load_one(spark, source_dir, "items")
+
+
+def load_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments checked against stored orders."""
+    return _load_one(spark, source_dir, "payments")
+
+
+def load_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews with missing-value tokens turned to NULL, checked against
+    stored orders."""
+    return _load_one(spark, source_dir, "reviews")
+
+
+def load_all_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all nine files into an empty store, parents first; one report
+    row per raw table."""
+    store = Store.fresh(spark, "raw")
+    return R.reports_frame(spark, R.load_sources(spark, source_dir, store))
+
+
+# -- layer entry points ------------------------------------------------------------
+def _loaded_store(spark: SparkSession, source_dir: str, label: str) -> Store:
+    store = Store.fresh(spark, label)
+    R.load_sources(spark, source_dir, store)
+    return store
+
+
+def build_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the files, then rebuild the nine staging tables; rows per table."""
+    store = _loaded_store(spark, source_dir, "staging")
+    return L.counts_frame(spark, L.build_staging(store))
+
+
+def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and stage the files, then rebuild the three marts; rows per mart."""
+    store = _loaded_store(spark, source_dir, "marts")
+    L.build_staging(store)
+    return L.counts_frame(spark, L.build_marts(store))
+
+
+# -- profiles --------------------------------------------------------------------------
+def _source_files(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The nine source files as stored, keyed by raw table name."""
+    return read_raw_files(spark, source_dir)
+
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type, rows, NULL share and exact distinct count of every column."""
+    return P.profile_columns(_source_files(spark, source_dir))
+
+
+def approx_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As profile_columns, with sketch-based distinct counts."""
+    return P.approx_profile_columns(_source_files(spark, source_dir))
+
+
+def profile_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uniqueness of the candidate keys the data notes examine."""
+    customers = read_source(spark, source_dir, "shop_customers")
+    geo = read_source(spark, source_dir, "geo_points")
+    reviews = read_source(spark, source_dir, "order_reviews")
+    lines = read_source(spark, source_dir, "order_lines")
+    payments = read_source(spark, source_dir, "order_payments")
+    return P.profile_keys(
+        [
+            ("shop_customers", customers, ["customer_id"]),
+            ("shop_customers", customers, ["customer_unique_id"]),
+            ("geo_points", geo, K.GEOLOCATION.column_names),
+            ("order_reviews", reviews, ["review_id"]),
+            ("order_reviews", reviews, ["order_id"]),
+            ("order_reviews", reviews, ["order_id", "review_id"]),
+            ("order_lines", lines, ["order_id", "order_item_id"]),
+            ("order_payments", payments, ["order_id", "payment_sequential"]),
+        ]
+    )
+
+
+def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranked frequencies of order status, review score and payment type."""
+    return P.value_counts(
+        [
+            ("shop_orders.order_status", read_source(spark, source_dir, "shop_orders"), "order_status"),
+            ("order_reviews.review_score", read_source(spark, source_dir, "order_reviews"), "review_score"),
+            ("order_payments.payment_type", read_source(spark, source_dir, "order_payments"), "payment_type"),
+        ]
+    )
+
+
+def key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """States with customers, sellers or both."""
+    cov = P.key_coverage(
+        read_source(spark, source_dir, "shop_customers"),
+        "customer_state",
+        read_source(spark, source_dir, "shop_sellers"),
+        "seller_state",
+        "state",
+    )
+    return cov.select(
+        "state",
+        F.col("n_left").alias("n_customers"),
+        F.col("n_right").alias("n_sellers"),
+        (F.col("n_left") > 0).alias("in_customers"),
+        (F.col("n_right") > 0).alias("in_sellers"),
+    )
+
+
+def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product categories missing from the translation table."""
+    return P.untranslated_categories(
+        read_source(spark, source_dir, "shop_products"), read_source(spark, source_dir, "shop_categories")
+    )
+
+
+def order_child_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders lacking lines, payments or reviews, and related counts."""
+    return P.order_child_coverage(
+        typed_table(spark, source_dir, "orders"),
+        typed_table(spark, source_dir, "items"),
+        typed_table(spark, source_dir, "payments"),
+        typed_table(spark, source_dir, "reviews"),
+    )
+
+
+# -- features ----------------------------------------------------------------------------
+def _geo(spark: SparkSession, source_dir: str) -> DataFrame:
+    return X.geo_by_zip(staged(spark, source_dir, "stg_geolocation"))
+
+
+def geo_by_zip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One mean coordinate per ZIP prefix."""
+    return _geo(spark, source_dir)
+
+
+def attach_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer record with the coordinates of its ZIP prefix."""
+    customers = staged(spark, source_dir, "stg_customers").select(
+        "customer_id", "customer_zip_code_prefix", "customer_state"
+    )
+    return X.attach_coordinates(customers, "customer_zip_code_prefix", _geo(spark, source_dir))
+
+
+def seller_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each seller with the coordinates of its ZIP prefix."""
+    sellers = staged(spark, source_dir, "stg_sellers").select("seller_id", "seller_zip_code_prefix", "seller_state")
+    return X.attach_coordinates(sellers, "seller_zip_code_prefix", _geo(spark, source_dir))
+
+
+def translate_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """English category per product, falling back to the original name."""
+    products = typed(read_source(spark, source_dir, "shop_products"), K.PRODUCTS)
+    return X.translate_categories(products, typed_table(spark, source_dir, "categories"))
+
+
+def group_rare_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories used by under 1% of products merged into 'other'."""
+    return X.group_rare_categories(staged(spark, source_dir, "stg_products"))
+
+
+def order_lines_enriched_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    return X.order_lines_enriched(
+        staged(spark, source_dir, "stg_items"),
+        staged(spark, source_dir, "stg_orders"),
+        staged(spark, source_dir, "stg_products"),
+        staged(spark, source_dir, "stg_categories"),
+        staged(spark, source_dir, "stg_sellers"),
+    )
+
+
+def order_lines_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with their order, product, category and seller."""
+    return order_lines_enriched_frame(spark, source_dir)
+
+
+def target_encode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score per product category over order lines."""
+    return X.target_encode(order_lines_enriched_frame(spark, source_dir), fact_orders_frame(spark, source_dir))
+
+
+def impute_product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing product counts filled with the column median."""
+    return X.impute_product_counts(staged(spark, source_dir, "stg_products"))
+
+
+def approx_median_product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based medians of the three product counts."""
+    return X.approx_median_counts(staged(spark, source_dir, "stg_products"))
+
+
+def dedup_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One review record per review id."""
+    return X.dedup_reviews(staged(spark, source_dir, "stg_reviews"))
+
+
+def dedup_reviews_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One review record per order."""
+    return X.dedup_reviews_by_order(staged(spark, source_dir, "stg_reviews"))
+
+
+def review_sentiment_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated reviews with a message, labeled by score."""
+    return X.review_sentiment_labels(X.dedup_reviews(staged(spark, source_dir, "stg_reviews")))
+
+
+def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per person with first and last purchase."""
+    return X.customer_features(fact_orders_frame(spark, source_dir), typed_table(spark, source_dir, "customers"))
+
+
+def daily_targets_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    return X.daily_targets(fact_orders_frame(spark, source_dir), staged(spark, source_dir, "stg_payments"))
+
+
+def daily_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and their payments per day."""
+    return daily_targets_frame(spark, source_dir)
+
+
+def daily_sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-free daily live-order count and gross revenue."""
+    daily = fact_daily_orders_frame(spark, source_dir)
+    return X.daily_sales_calendar(M.dim_date(daily), daily)
+
+
+def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten sellers with the most order lines, from mergeable
+    bounded-memory summaries."""
+    lines = typed_table(spark, source_dir, "items").select("seller_id")
+    top = SK.top_k_approx(lines, "seller_id", top=10)
+    return top.select(F.col("value").alias("seller_id"), F.col("n_approx").alias("n_lines_approx"))

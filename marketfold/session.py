@@ -29,3 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value, so Python workers
+    can run them even where this package is not installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
