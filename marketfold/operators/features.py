@@ -44,7 +44,7 @@ def attach_coordinates(df: DataFrame, zip_col: str, geo: DataFrame) -> DataFrame
     ZIP prefix on the probe side from loading one task.
     """
     coords = bounded(geo.select(F.col("zip_prefix").alias(zip_col), "lat", "lng"), ZIP_PREFIX_VALUES)
-    return df.join(coords, zip_col, "left")
+    return df.join(coords, zip_col, "left").select(*df.columns, "lat", "lng")
 
 
 # -- categories ------------------------------------------------------------------
