@@ -55,6 +55,9 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 
+    def set_modified(self, path: str, millis: int) -> None:
+        self._fs.setTimes(self._path(path), millis, -1)
+
     def delete_own(self, path: str) -> None:
         """Delete a folder this process created in the same run."""
         self._fs.delete(self._path(path), True)

@@ -26,6 +26,7 @@ from marketfold.operators import sketches as SK
 from marketfold.operators import staging as S
 from marketfold.plans import layers as L
 from marketfold.plans import raw_load as R
+from marketfold.plans import refresh as RF
 from marketfold.plans.store import Store
 from marketfold.sources.files import read_raw_files, read_source
 
@@ -490,3 +491,15 @@ def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = typed_table(spark, source_dir, "items").select("seller_id")
     top = SK.top_k_approx(lines, "seller_id", top=10)
     return top.select(F.col("value").alias("seller_id"), F.col("n_approx").alias("n_lines_approx"))
+
+
+def refresh_all_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw load, staging build and mart build into an empty store."""
+    store = Store.fresh(spark, "refresh")
+    return RF.layers_frame(spark, RF.refresh_all_layers(store, read_raw_files(spark, source_dir)))
+
+
+def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the nine files into emptied raw tables and compare counts."""
+    store = Store.fresh(spark, "reconcile")
+    return RF.reconcile_row_counts(store, read_raw_files(spark, source_dir))

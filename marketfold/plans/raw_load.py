@@ -9,6 +9,7 @@ passes; otherwise it is removed and nothing of the file becomes visible.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,9 +50,12 @@ def _stored_max_id(store: Store, contract: K.TableContract) -> int:
     return int(value or 0)
 
 
-def load_file(store: Store, contract: K.TableContract, source: DataFrame) -> LoadReport:
+def load_file(
+    store: Store, contract: K.TableContract, source: DataFrame, tag: str | None = None, rejected_dir: str | None = None
+) -> LoadReport:
     """Type, check and append one source file to its raw table, whole or
-    not at all."""
+    not at all. ``tag`` names the batch (a replayed tag is not loaded
+    twice); a rejected batch is written to ``rejected_dir`` when given."""
     spark = store.spark
     order = K.RAW_TABLES.index(contract) + 1
     report = LoadReport(contract.name, order)
@@ -70,8 +74,11 @@ def load_file(store: Store, contract: K.TableContract, source: DataFrame) -> Loa
         data = surrogate_key(data, _stored_max_id(store, contract), contract.generated_id)
         out_cols = [contract.generated_id] + out_cols
 
-    seen = Observation(f"load_{contract.name}")
-    path = store.new_batch_path(contract.name)
+    if tag and store.has_batch(contract.name, tag):
+        report.loaded = True
+        return report
+    seen = Observation(f"load_{contract.name}_{uuid.uuid4().hex[:8]}")
+    path = store.new_batch_path(contract.name, tag)
     data.observe(seen, *measures).select(*out_cols).write.parquet(path)
     metrics = seen.get
     report.n_repaired = int(metrics.get("repaired", 0))
@@ -81,6 +88,8 @@ def load_file(store: Store, contract: K.TableContract, source: DataFrame) -> Loa
         batch = spark.read.schema(contract.spark_schema()).parquet(path)
         problems.update(_key_problems(store, contract, batch))
     if problems:
+        if rejected_dir:
+            source.write.mode("overwrite").parquet(f"{rejected_dir}/{tag or uuid.uuid4().hex[:12]}")
         store.discard(path)
         report.problems = problems
         return report

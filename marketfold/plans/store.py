@@ -63,11 +63,16 @@ class Store:
         """Create the table's folder if absent; existing data is kept."""
         self.fs.mkdirs(self.raw_dir(table))
 
-    def new_batch_path(self, table: str) -> str:
-        path = f"{self.raw_dir(table)}/b-{_stamp()}"
+    def new_batch_path(self, table: str, tag: str | None = None) -> str:
+        name = f"b-{_stamp()}" + (f"-{tag}" if tag else "")
+        path = f"{self.raw_dir(table)}/{name}"
         self._made_here.add(path)
         return path
 
+    def has_batch(self, table: str, tag: str) -> bool:
+        """Whether a published, live batch carries ``tag``."""
+        return any(p.endswith(f"-{tag}") for p in self._live_batches(table))
+
     def _live_batches(self, table: str) -> list[str]:
         names = self.fs.list_names(self.raw_dir(table))
         cut = max((n[2:] for n in names if n.startswith("t-")), default="")
