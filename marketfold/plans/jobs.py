@@ -19,9 +19,11 @@ from marketfold import contracts as K
 from marketfold.functions.text import normalize_city as normalize_city_expr
 from marketfold.functions.typing import typed
 from marketfold.operators import features as X
+from marketfold.operators import forecast as FC
 from marketfold.operators import marts as M
 from marketfold.operators import profile as P
 from marketfold.operators import quality as Q
+from marketfold.operators import sentiment as SE
 from marketfold.operators import sketches as SK
 from marketfold.operators import staging as S
 from marketfold.plans import layers as L
@@ -503,3 +505,42 @@ def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload the nine files into emptied raw tables and compare counts."""
     store = Store.fresh(spark, "reconcile")
     return RF.reconcile_row_counts(store, read_raw_files(spark, source_dir))
+
+
+# -- forecasting and classification -----------------------------------------------------------
+def target_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily targets over every calendar day, 0 on days without them."""
+    calendar = M.dim_date(fact_daily_orders_frame(spark, source_dir)).select("date", "day_of_week_iso")
+    targets = daily_targets_frame(spark, source_dir).withColumnRenamed("order_date", "date")
+    return calendar.join(targets, "date", "left").select(
+        "date",
+        "day_of_week_iso",
+        F.coalesce("daily_order_count", F.lit(0)).cast("long").alias("daily_order_count"),
+        F.coalesce("daily_total_revenue", F.lit(0)).cast("decimal(30,2)").alias("daily_total_revenue"),
+    )
+
+
+def forecast_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast of the last 28 days' payments of delivered orders."""
+    fc = FC.profile_level_forecast(target_series(spark, source_dir), "daily_total_revenue")
+    return fc.select(
+        "date",
+        F.col("prediction").alias("predicted_revenue"),
+        F.col("daily_total_revenue").alias("actual_revenue"),
+    )
+
+
+def forecast_daily_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast of the last 28 days' delivered-order counts."""
+    fc = FC.profile_level_forecast(target_series(spark, source_dir), "daily_order_count")
+    return fc.select(
+        "date",
+        F.col("prediction").alias("predicted_orders"),
+        F.col("daily_order_count").alias("actual_orders"),
+    )
+
+
+def review_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sentiment predicted from message text for held-out reviews."""
+    labeled = X.review_sentiment_labels(X.dedup_reviews(staged(spark, source_dir, "stg_reviews")))
+    return SE.train_and_predict(labeled, SE.holdout_by_review_id())
