@@ -97,3 +97,17 @@ def null_if_missing(col: Column | str) -> Column:
     if isinstance(col, str):
         col = F.col(col)
     return F.when(~col.isin(*MISSING_VALUE_TOKENS), col)
+
+
+def missing_as_null_sql(column: str) -> str:
+    """DuckDB expression: ``column`` with missing-value tokens as NULL."""
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_VALUE_TOKENS)
+    return f"CASE WHEN {column} IN ({tokens}) THEN NULL ELSE {column} END"
+
+
+def normalize_city_sql(column: str) -> str:
+    """DuckDB expression computing ``normalize_city`` of ``column``."""
+    out = f"strip_accents(lower({column}))"
+    for letter, spelled in SPECIAL_FOLDS.items():
+        out = f"replace({out}, '{letter}', '{spelled}')"
+    return f"trim(regexp_replace({out}, '[^a-z0-9]+', ' ', 'g'))"

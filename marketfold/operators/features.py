@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from marketfold.operators.joins import ZIP_PREFIX_VALUES, bounded
 from marketfold.operators.marts import calendar_columns
+from marketfold.operators.staging import STG_REVIEWS_SQL
 
 REVIEW_COLUMNS = (
     "review_id",
@@ -271,3 +272,90 @@ def calendar_of(series: DataFrame, date_col: str) -> DataFrame:
     bounds = series.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
     return days.select(*calendar_columns(F.col("date")))
+
+
+# -- reference SQL (DuckDB, over the source files as views) --------------------
+DAILY_TARGETS_SQL = """
+WITH o AS (SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS order_date
+           FROM shop_orders WHERE order_status = 'delivered'),
+p AS (SELECT order_id, sum(payment_value) AS paid FROM order_payments GROUP BY 1)
+SELECT order_date, count(*) AS daily_order_count,
+       CAST(coalesce(sum(p.paid), 0) AS DECIMAL(30,2)) AS daily_total_revenue
+FROM o LEFT JOIN p USING (order_id)
+GROUP BY order_date
+"""
+
+CUSTOMER_FEATURES_SQL = """
+SELECT c.customer_unique_id, count(*) AS n_orders,
+       min(o.order_purchase_timestamp) AS first_purchase, max(o.order_purchase_timestamp) AS last_purchase
+FROM shop_orders o JOIN shop_customers c USING (customer_id)
+GROUP BY 1
+"""
+
+TRANSLATE_CATEGORIES_SQL = """
+SELECT p.product_id, p.product_category_name,
+       coalesce(c.product_category_name_english, p.product_category_name, 'unknown') AS category_en
+FROM shop_products p LEFT JOIN shop_categories c ON p.product_category_name = c.product_category_name
+"""
+
+GROUP_RARE_CATEGORIES_SQL = """
+WITH p AS (SELECT product_id,
+                  CASE WHEN product_category_name IN (SELECT product_category_name FROM shop_categories)
+                       THEN product_category_name END AS cat
+           FROM shop_products),
+n AS (SELECT count(*) AS total FROM p),
+c AS (SELECT cat, count(*) AS k FROM p WHERE cat IS NOT NULL GROUP BY cat)
+SELECT p.product_id, p.cat AS product_category_name,
+       CASE WHEN p.cat IS NULL THEN NULL WHEN 100 * c.k >= n.total THEN p.cat ELSE 'other' END AS category_grouped
+FROM p LEFT JOIN c ON p.cat = c.cat CROSS JOIN n
+"""
+
+IMPUTE_PRODUCT_COUNTS_SQL = """
+WITH p AS (SELECT product_id, CAST(product_name_lenght AS INTEGER) AS a,
+                  CAST(product_description_lenght AS INTEGER) AS b, CAST(product_photos_qty AS INTEGER) AS c
+           FROM shop_products),
+m AS (SELECT quantile_disc(a, 0.5) AS ma, quantile_disc(b, 0.5) AS mb, quantile_disc(c, 0.5) AS mc FROM p)
+SELECT product_id, coalesce(a, ma) AS product_name_lenght, coalesce(b, mb) AS product_description_lenght,
+       coalesce(c, mc) AS product_photos_qty, (a IS NULL OR b IS NULL OR c IS NULL) AS imputed
+FROM p CROSS JOIN m
+"""
+
+GEO_BY_ZIP_SQL = """
+SELECT geolocation_zip_code_prefix AS zip_prefix, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng,
+       count(*) AS n_points
+FROM geo_points GROUP BY 1
+"""
+
+ATTACH_COORDINATES_SQL = f"""
+WITH g AS ({GEO_BY_ZIP_SQL})
+SELECT c.customer_id, c.customer_zip_code_prefix, c.customer_state, g.lat, g.lng
+FROM shop_customers c LEFT JOIN g ON c.customer_zip_code_prefix = g.zip_prefix
+"""
+
+SELLER_LOCATIONS_SQL = f"""
+WITH g AS ({GEO_BY_ZIP_SQL})
+SELECT s.seller_id, s.seller_zip_code_prefix, s.seller_state, g.lat, g.lng
+FROM shop_sellers s LEFT JOIN g ON s.seller_zip_code_prefix = g.zip_prefix
+"""
+
+
+def _latest_review_sql(key: str, tie: str, first: str, second: str) -> str:
+    return f"""
+SELECT {first}, {second}, review_score, review_comment_title, review_comment_message, review_creation_date,
+       review_answer_timestamp, has_comment
+FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY review_answer_timestamp DESC, {tie} ASC) AS rn
+      FROM ({STG_REVIEWS_SQL}))
+WHERE rn = 1
+"""
+
+
+DEDUP_REVIEWS_SQL = _latest_review_sql("review_id", "order_id", "review_id", "order_id")
+DEDUP_REVIEWS_BY_ORDER_SQL = _latest_review_sql("order_id", "review_id", "order_id", "review_id")
+
+REVIEW_SENTIMENT_LABELS_SQL = f"""
+SELECT review_id, order_id, review_score, review_comment_message,
+       CASE WHEN review_score IN (1, 2) THEN 'negative' WHEN review_score = 3 THEN 'neutral'
+            WHEN review_score IN (4, 5) THEN 'positive' END AS sentiment
+FROM ({DEDUP_REVIEWS_SQL})
+WHERE review_comment_message IS NOT NULL
+"""

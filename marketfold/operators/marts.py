@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketfold.operators.staging import STG_ORDERS_SQL, STG_REVIEWS_SQL
+
 FACT_ORDERS_COLUMNS = (
     "order_id",
     "customer_id",
@@ -169,3 +171,59 @@ def dim_date(fact_daily_orders: DataFrame) -> DataFrame:
     """One row per calendar day from the first to the last order date."""
     bounds = fact_daily_orders.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
     return calendar_between(F.col("lo"), F.col("hi"), bounds)
+
+
+# -- reference SQL (DuckDB, over the source files as views) --------------------
+FACT_ORDERS_SQL = f"""
+WITH o AS ({STG_ORDERS_SQL}),
+i AS (SELECT order_id, count(*) AS n, sum(price) AS p, sum(freight_value) AS f,
+             sum(price + freight_value) AS g
+      FROM order_lines GROUP BY order_id),
+p AS (SELECT order_id, sum(payment_value) AS total, max(payment_installments) AS inst,
+             max(CASE WHEN payment_sequential = 1 THEN payment_type END) AS first_type
+      FROM order_payments GROUP BY order_id),
+r AS (SELECT order_id, sum(review_score) AS s, count(review_score) AS n, bool_or(has_comment) AS has_comment
+      FROM ({STG_REVIEWS_SQL}) GROUP BY order_id)
+SELECT o.order_id, o.customer_id, o.order_date, o.order_status, o.is_delivered, o.is_canceled,
+       o.order_purchase_timestamp, o.order_delivered_customer_date, o.order_estimated_delivery_date,
+       CAST(CAST(o.order_delivered_customer_date AS DATE) - o.order_date AS INTEGER) AS delivery_time_days,
+       CAST(CAST(o.order_delivered_customer_date AS DATE) - o.order_estimated_delivery_date AS INTEGER)
+           AS delay_vs_estimated_days,
+       CAST(coalesce(i.n, 0) AS BIGINT) AS n_items,
+       CAST(coalesce(i.p, 0) AS DECIMAL(20,2)) AS items_price_sum,
+       CAST(coalesce(i.f, 0) AS DECIMAL(20,2)) AS freight_sum,
+       CAST(coalesce(i.g, 0) AS DECIMAL(21,2)) AS order_gross_value,
+       CAST(p.total AS DECIMAL(20,2)) AS payment_value_total,
+       p.inst AS payment_installments_max,
+       p.first_type AS first_payment_type,
+       CAST(CAST((200 * r.s + r.n) // (2 * r.n) AS DECIMAL(18,0)) / 100 AS DECIMAL(5,2)) AS review_score_avg,
+       r.has_comment
+FROM o LEFT JOIN i USING (order_id) LEFT JOIN p USING (order_id) LEFT JOIN r USING (order_id)
+"""
+
+FACT_DAILY_ORDERS_SQL = f"""
+WITH fact AS ({FACT_ORDERS_SQL})
+SELECT order_date,
+       count(*) FILTER (WHERE NOT is_canceled) AS n_orders,
+       CAST(sum(order_gross_value) FILTER (WHERE NOT is_canceled) AS DECIMAL(31,2)) AS gross_revenue,
+       CAST(sum(items_price_sum) FILTER (WHERE NOT is_canceled) AS DECIMAL(30,2)) AS items_revenue,
+       CAST(sum(freight_sum) FILTER (WHERE NOT is_canceled) AS DECIMAL(30,2)) AS freight_revenue,
+       CAST(sum(order_gross_value) FILTER (WHERE NOT is_canceled) AS DOUBLE)
+           / nullif(count(*) FILTER (WHERE NOT is_canceled), 0) AS avg_order_value,
+       CAST(sum(n_items) FILTER (WHERE NOT is_canceled) AS BIGINT) AS n_items,
+       CAST(sum(review_score_avg) AS DOUBLE) / nullif(count(review_score_avg), 0) AS avg_review_score,
+       count(review_score_avg) AS n_reviewed_orders,
+       count(*) FILTER (WHERE has_comment) AS n_commented_reviews
+FROM fact GROUP BY order_date
+"""
+
+DIM_DATE_SQL = """
+WITH b AS (SELECT min(CAST(order_purchase_timestamp AS DATE)) AS lo,
+                  max(CAST(order_purchase_timestamp AS DATE)) AS hi FROM shop_orders),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM b WHERE lo IS NOT NULL)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) AS INTEGER) AS day_of_week_iso,
+       strftime(date, '%a') AS day_name_short, rpad(strftime(date, '%B'), 9, ' ') AS month_name,
+       CAST(weekofyear(date) AS INTEGER) AS week_of_year, isodow(date) >= 6 AS is_weekend
+FROM d
+"""

@@ -191,3 +191,83 @@ def order_child_coverage(
     stacked = order_counts.unionByName(shared, allowMissingColumns=True)
     names = order_counts.columns + ["n_shared_review_ids"]
     return stacked.agg(*[F.max(c).alias(c) for c in names])
+
+
+# -- reference SQL (DuckDB, over the source files as views) --------------------
+KEY_COVERAGE_SQL = """
+WITH c AS (SELECT customer_state AS state, count(*) AS n FROM shop_customers GROUP BY 1),
+s AS (SELECT seller_state AS state, count(*) AS n FROM shop_sellers GROUP BY 1)
+SELECT coalesce(c.state, s.state) AS state,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n_customers, CAST(coalesce(s.n, 0) AS BIGINT) AS n_sellers,
+       coalesce(c.n, 0) > 0 AS in_customers, coalesce(s.n, 0) > 0 AS in_sellers
+FROM c FULL OUTER JOIN s ON c.state = s.state
+"""
+
+UNTRANSLATED_CATEGORIES_SQL = """
+SELECT product_category_name, count(*) AS n_products
+FROM shop_products
+WHERE product_category_name IS NOT NULL
+  AND product_category_name NOT IN (SELECT product_category_name FROM shop_categories)
+GROUP BY 1
+"""
+
+VALUE_COUNTS_SQL = """
+WITH v AS (
+  SELECT 'shop_orders.order_status' AS column_name, CAST(order_status AS VARCHAR) AS value, count(*) AS n
+  FROM shop_orders GROUP BY 2
+  UNION ALL
+  SELECT 'order_reviews.review_score', CAST(review_score AS VARCHAR), count(*) FROM order_reviews GROUP BY 2
+  UNION ALL
+  SELECT 'order_payments.payment_type', CAST(payment_type AS VARCHAR), count(*) FROM order_payments GROUP BY 2)
+SELECT column_name, value, n, n / sum(n) OVER (PARTITION BY column_name) AS share,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC NULLS LAST) AS INTEGER) AS rank
+FROM v
+"""
+
+
+def _key_sql(table: str, cols: list[str]) -> str:
+    keys = ", ".join(cols)
+    return (
+        f"SELECT '{table}' AS table_name, '{','.join(cols)}' AS columns, CAST(sum(c) AS BIGINT) AS n_rows, "
+        f"count(*) AS n_distinct, count(*) FILTER (WHERE c > 1) AS n_repeated, count(*) = sum(c) AS is_unique "
+        f"FROM (SELECT count(*) AS c FROM {table} GROUP BY {keys})"
+    )
+
+
+PROFILE_KEYS_SQL = "\nUNION ALL\n".join(
+    _key_sql(t, c)
+    for t, c in [
+        ("shop_customers", ["customer_id"]),
+        ("shop_customers", ["customer_unique_id"]),
+        (
+            "geo_points",
+            [
+                "geolocation_zip_code_prefix",
+                "geolocation_lat",
+                "geolocation_lng",
+                "geolocation_city",
+                "geolocation_state",
+            ],
+        ),
+        ("order_reviews", ["review_id"]),
+        ("order_reviews", ["order_id"]),
+        ("order_reviews", ["order_id", "review_id"]),
+        ("order_lines", ["order_id", "order_item_id"]),
+        ("order_payments", ["order_id", "payment_sequential"]),
+    ]
+)
+
+ORDER_CHILD_COVERAGE_SQL = """
+WITH o AS (SELECT order_id FROM shop_orders)
+SELECT
+  (SELECT count(*) FROM o) AS n_orders,
+  (SELECT count(*) FROM o WHERE order_id NOT IN (SELECT order_id FROM order_lines)) AS n_without_items,
+  (SELECT count(*) FROM o WHERE order_id NOT IN (SELECT order_id FROM order_payments)) AS n_without_payments,
+  (SELECT count(*) FROM o WHERE order_id NOT IN (SELECT order_id FROM order_reviews)) AS n_without_reviews,
+  (SELECT count(*) FROM (SELECT order_id FROM order_reviews WHERE order_id IN (SELECT order_id FROM o)
+                         GROUP BY 1 HAVING count(*) > 1)) AS n_several_reviews,
+  (SELECT count(*) FROM (SELECT order_id FROM order_payments WHERE order_id IN (SELECT order_id FROM o)
+                         GROUP BY 1 HAVING count(*) FILTER (WHERE payment_sequential = 1) = 0)) AS n_no_first_payment,
+  (SELECT count(*) FROM (SELECT review_id FROM order_reviews GROUP BY 1
+                         HAVING count(DISTINCT order_id) > 1)) AS n_shared_review_ids
+"""

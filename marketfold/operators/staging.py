@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfold.functions.text import normalize_city
+from marketfold.functions.text import missing_as_null_sql, normalize_city, normalize_city_sql
 
 
 def _flag(predicate) -> F.Column:
@@ -161,3 +161,68 @@ STAGING_BUILDS = (
     ("stg_reviews", "reviews", stg_reviews),
     ("stg_categories", "categories", stg_categories),
 )
+
+
+# -- reference SQL (DuckDB, over the source files as views) --------------------
+STG_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date,
+       CAST(order_estimated_delivery_date AS DATE) AS order_estimated_delivery_date,
+       CAST(order_purchase_timestamp AS DATE) AS order_date,
+       coalesce(order_status = 'delivered', false) AS is_delivered,
+       coalesce(order_status IN ('canceled', 'unavailable'), false) AS is_canceled
+FROM shop_orders
+"""
+
+STG_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
+       CAST(price + freight_value AS DECIMAL(11,2)) AS item_total
+FROM order_lines
+"""
+
+STG_PAYMENTS_SQL = """
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value,
+       coalesce(payment_sequential = 1, false) AS is_first_payment
+FROM order_payments
+"""
+
+STG_REVIEWS_SQL = f"""
+SELECT review_id, order_id, review_score,
+       {missing_as_null_sql('review_comment_title')} AS review_comment_title,
+       {missing_as_null_sql('review_comment_message')} AS review_comment_message,
+       CAST(review_creation_date AS DATE) AS review_creation_date,
+       review_answer_timestamp,
+       ({missing_as_null_sql('review_comment_message')}) IS NOT NULL AS has_comment
+FROM order_reviews
+"""
+
+STG_CATEGORIES_SQL = """
+SELECT product_category_name, product_category_name_english FROM shop_categories
+"""
+
+STG_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix,
+       {normalize_city_sql('customer_city')} AS customer_city_norm, customer_state
+FROM shop_customers
+"""
+
+STG_SELLERS_SQL = f"""
+SELECT seller_id, seller_zip_code_prefix, {normalize_city_sql('seller_city')} AS seller_city_norm, seller_state
+FROM shop_sellers
+"""
+
+STG_GEOLOCATION_SQL = f"""
+SELECT geolocation_zip_code_prefix AS zip_prefix, geolocation_state,
+       {normalize_city_sql('geolocation_city')} AS geolocation_city_norm,
+       avg(geolocation_lat) AS lat_mean, avg(geolocation_lng) AS lng_mean, count(*) AS n_points
+FROM geo_points
+GROUP BY ALL
+"""
+
+NORMALIZE_CITY_SQL = f"""
+SELECT city_raw, {normalize_city_sql('city_raw')} AS city_norm
+FROM (SELECT customer_city AS city_raw FROM shop_customers
+      UNION SELECT seller_city FROM shop_sellers
+      UNION SELECT geolocation_city FROM geo_points)
+WHERE city_raw IS NOT NULL
+"""
