@@ -306,8 +306,8 @@ def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- profiles --------------------------------------------------------------------------
 def _source_files(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The nine source files as stored, keyed by raw table name."""
-    return read_raw_files(spark, source_dir)
+    """The nine source files as stored, keyed by file name."""
+    return {t.source: read_source(spark, source_dir, t.source) for t in K.RAW_TABLES}
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -127,6 +127,9 @@ def test_sentiment_classifier_accuracy(spark, sf001):
 def test_profile_counts_every_column(spark, odd_dir):
     files = read_raw_files(spark, odd_dir)
     rows = jobs.profile_columns(spark, odd_dir).collect()
+    assert {r.table_name for r in rows} == {f"{t}" for t in (
+        "shop_customers", "geo_points", "shop_categories", "shop_sellers", "shop_products",
+        "shop_orders", "order_lines", "order_payments", "order_reviews")}
     assert len(rows) == sum(len(df.columns) for df in files.values())
     msg = [r for r in rows if r.column_name == "review_comment_message"][0]
     reviews = pd.read_parquet(f"{odd_dir}/order_reviews.parquet")
