@@ -238,6 +238,31 @@ def order_lines_enriched(
     )
 
 
+# -- delivery performance -------------------------------------------------------------
+def delivery_performance_by_state(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state and purchase month: orders with a delivery time,
+    how many arrived after the estimated date, and the mean delay and
+    delivery time in days. Orders without a delivery time are left out."""
+    states = customers.select("customer_id", "customer_state")
+    delivered = fact_orders.where(F.col("delay_vs_estimated_days").isNotNull()).select(
+        "customer_id",
+        F.date_format("order_date", "yyyy-MM").alias("purchase_month"),
+        "delay_vs_estimated_days",
+        "delivery_time_days",
+    )
+    return (
+        delivered.join(states, "customer_id", "inner")
+        .groupBy("customer_state", "purchase_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_delivered"),
+            F.count_if(F.col("delay_vs_estimated_days") > 0).alias("n_late"),
+            F.avg("delay_vs_estimated_days").alias("mean_delay_days"),
+            F.avg("delivery_time_days").alias("mean_delivery_days"),
+        )
+        .withColumn("late_share", F.col("n_late") / F.col("n_delivered"))
+    )
+
+
 # -- daily series ---------------------------------------------------------------------
 def daily_targets(fact_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Per day: delivered orders and the total paid for them (all payment
@@ -359,3 +384,19 @@ SELECT review_id, order_id, review_score, review_comment_message,
 FROM ({DEDUP_REVIEWS_SQL})
 WHERE review_comment_message IS NOT NULL
 """
+
+DELIVERY_PERFORMANCE_BY_STATE_SQL = """
+SELECT c.customer_state, strftime(CAST(o.order_purchase_timestamp AS DATE), '%Y-%m') AS purchase_month,
+       count(*) AS n_delivered,
+       count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE)
+                              - CAST(o.order_estimated_delivery_date AS DATE) > 0) AS n_late,
+       avg(CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_estimated_delivery_date AS DATE))
+           AS mean_delay_days,
+       avg(CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_purchase_timestamp AS DATE))
+           AS mean_delivery_days,
+       count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE)
+                              - CAST(o.order_estimated_delivery_date AS DATE) > 0) / count(*) AS late_share
+FROM shop_orders o JOIN shop_customers c USING (customer_id)
+WHERE o.order_delivered_customer_date IS NOT NULL
+GROUP BY 1, 2
+"""

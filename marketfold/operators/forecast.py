@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketfold.session import shared_dir
+
 
 def profile_level_forecast(
     series: DataFrame,
@@ -30,6 +32,10 @@ def profile_level_forecast(
 
     Returns ``date``, ``prediction`` (double, >= 0) and the actual value."""
     value = F.col(value_col).cast("double")
+    # The series has one row per calendar day; it is fitted with a few
+    # scalar aggregates, so its lineage is cut once instead of recomputed.
+    shared_dir(series.sparkSession)
+    series = series.checkpoint(eager=True)
     last = series.agg(F.max("date")).first()[0]
     if last is None:
         return series.select("date", F.lit(0.0).alias("prediction"), value_col).limit(0)

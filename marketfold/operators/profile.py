@@ -60,27 +60,44 @@ def approx_profile_columns(files: dict[str, DataFrame], rsd: float = APPROX_DIST
     """As ``profile_columns`` but with HyperLogLog++ distinct estimates.
 
     Each row is unpivoted into (column, 64-bit hash of the value) pairs and
-    one sketch is kept per column: a single fixed-size aggregate whatever
-    the number of columns, merged map-side before the shuffle."""
+    one grouped aggregation per file gives every column's row count,
+    non-NULL count and sketch: one fixed-size sketch per column, merged
+    map-side before the shuffle, whatever the number of rows."""
     frames = []
     for name, df in files.items():
-        exact_part = _column_profile(df, name, lambda c: F.lit(0), "_unused").drop("_unused")
         pairs = df.select(
             F.explode(
                 F.array(
                     *[
-                        F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
-                        for c in df.columns
+                        F.struct(
+                            F.lit(i).alias("position"),
+                            F.lit(c).alias("column_name"),
+                            F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+                            F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"),
+                        )
+                        for i, c in enumerate(df.columns)
                     ]
                 )
             ).alias("p")
+        ).select("p.*")
+        stats = pairs.groupBy("position", "column_name", "data_type").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count("h").alias("_nn"),
+            F.approx_count_distinct("h", rsd).alias("n_distinct_approx"),
         )
-        sketches = pairs.groupBy(F.col("p.column_name").alias("column_name")).agg(
-            F.approx_count_distinct("p.h", rsd).alias("n_distinct_approx")
+        frames.append(
+            stats.select(
+                F.lit(name).alias("table_name"),
+                "column_name",
+                "data_type",
+                "n_rows",
+                F.when(F.col("n_rows") > 0, F.lit(100.0) * (F.col("n_rows") - F.col("_nn")) / F.col("n_rows")).alias(
+                    "null_pct"
+                ),
+                F.col("n_distinct_approx").cast("long").alias("n_distinct_approx"),
+            )
         )
-        frames.append(exact_part.join(sketches, "column_name", "left"))
-    cols = ["table_name", "column_name", "data_type", "n_rows", "null_pct", "n_distinct_approx"]
-    return _union([f.select(*cols) for f in frames])
+    return _union(frames)
 
 
 def key_profile(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:

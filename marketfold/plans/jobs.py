@@ -472,6 +472,13 @@ def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.customer_features(fact_orders_frame(spark, source_dir), typed_table(spark, source_dir, "customers"))
 
 
+def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery share and mean delay per customer state and month."""
+    return X.delivery_performance_by_state(
+        fact_orders_frame(spark, source_dir), typed_table(spark, source_dir, "customers")
+    )
+
+
 def daily_targets_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.daily_targets(fact_orders_frame(spark, source_dir), staged(spark, source_dir, "stg_payments"))
 

@@ -6,6 +6,8 @@ grain-checked on the written copy before they are published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,13 +39,20 @@ def grain_check(table: str, key: tuple[str, ...]):
     return check
 
 
-def build_staging(store: Store) -> list[tuple[str, int]]:
-    """Rebuild the nine staging tables from the stored raw tables."""
-    out = []
-    for name, raw_name, build in STAGING_BUILDS:
-        written = store.replace("staging", name, build(read_table(store, raw_name)))
-        out.append((name, written.count()))
-    return out
+def build_staging(store: Store, parallel: int = 4) -> list[tuple[str, int]]:
+    """Rebuild the nine staging tables from the stored raw tables.
+
+    The builds are independent, so up to ``parallel`` of them run as
+    concurrent Spark jobs; each table is still replaced on its own, and a
+    failed build leaves that table's previous version in place."""
+
+    def build_one(spec):
+        name, raw_name, build = spec
+        _, n = store.replace_counted("staging", name, build(read_table(store, raw_name)))
+        return name, n
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(build_one, STAGING_BUILDS))
 
 
 def build_marts(store: Store) -> list[tuple[str, int]]:
@@ -61,8 +70,8 @@ def build_marts(store: Store) -> list[tuple[str, int]]:
     }
     out = []
     for name, key in MART_KEYS:
-        written = store.replace("mart", name, builds[name](), check=grain_check(name, key))
-        out.append((name, written.count()))
+        _, n = store.replace_counted("mart", name, builds[name](), check=grain_check(name, key))
+        out.append((name, n))
     return out
 
 

@@ -100,6 +100,9 @@ def load_file(
 
 
 def _key_problems(store: Store, contract: K.TableContract, batch: DataFrame) -> dict:
+    """Key and reference violations of a written batch, computed by one
+    Spark job: each check is a one-row aggregate, stacked as (check, count)
+    rows and collected together."""
     checks: list[tuple[str, DataFrame]] = []
     if contract.key:
         summary = primary_key_summary(batch, contract.key, read_table(store, contract.name), contract.name)
@@ -109,13 +112,20 @@ def _key_problems(store: Store, contract: K.TableContract, batch: DataFrame) ->
             continue  # categories were repaired, so no orphan can remain
         parent = read_table(store, fk.parent)
         checks.append((f"orphans:{fk.column}", orphan_count(batch, fk.column, parent, fk.parent_column)))
-    problems = {}
-    for label, frame in checks:
-        row = frame.first().asDict()
-        for k, v in row.items():
-            if v:
-                problems[f"{label}:{k}"] = int(v)
-    return problems
+    if not checks:
+        return {}
+    stacked = [
+        frame.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(f"{label}:{c}").alias("k"), F.col(c).cast("long").alias("v")) for c in frame.columns])
+            ).alias("e")
+        ).select("e.k", "e.v")
+        for label, frame in checks
+    ]
+    combined = stacked[0]
+    for frame in stacked[1:]:
+        combined = combined.unionByName(frame)
+    return {r.k: int(r.v) for r in combined.collect() if r.v}
 
 
 def load_all_raw(store: Store, files: dict[str, DataFrame]) -> list[LoadReport]:

@@ -22,7 +22,8 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketfold.plans.files import FileSystem
@@ -135,10 +136,22 @@ class Store:
         """Make ``df`` the table's content. The rows are written to a new
         version folder, read back and checked there; only then is the
         version published. On any failure the previous version stays."""
+        return self.replace_counted(layer, table, df, check)[0]
+
+    def replace_counted(
+        self,
+        layer: str,
+        table: str,
+        df: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> tuple[DataFrame, int]:
+        """``replace``, also returning the number of rows written, which is
+        observed during the write rather than counted afterwards."""
         path = f"{self.table_dir(layer, table)}/v-{_stamp()}"
         self._made_here.add(path)
+        seen = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
         try:
-            df.write.parquet(path)
+            df.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(path)
             written = self.spark.read.parquet(path)
             if check is not None:
                 check(written)
@@ -146,7 +159,7 @@ class Store:
             self.discard(path)
             raise
         self.publish(path)
-        return written
+        return written, int(seen.get["n"])
 
     # -- progress marks -----------------------------------------------------
     def mark(self, name: str) -> None:
