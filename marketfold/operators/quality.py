@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketfold import contracts as K
+from marketfold.operators.joins import bounded
 from marketfold.functions.typing import BAD_PREFIX, MISSING_PREFIX, typed, typed_with_flags
 
 
@@ -65,8 +66,8 @@ def primary_key_summary(
     if stored is None:
         per_key = per_key.withColumn("_stored", F.lit(False))
     else:
-        marks = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
-        per_key = per_key.join(marks, keys, "left")
+        marks = stored_matches(stored, per_key.where(~_any_null(keys)).select(*keys), keys)
+        per_key = per_key.join(marks.withColumn("_stored", F.lit(True)), keys, "left")
     out = per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(null_key, F.col("_n"))), F.lit(0)).cast("long").alias("n_null_keys"),
@@ -85,6 +86,17 @@ def primary_key_summary(
     )
 
 
+def stored_matches(stored: DataFrame, batch_keys: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct keys of ``batch_keys`` that ``stored`` already holds.
+
+    A new batch is usually much smaller than the stored table: when its
+    distinct keys pass the broadcast size check they are broadcast and the
+    stored table is only scanned, never shuffled. Beyond the bound both
+    sides are shuffled on the key."""
+    probe = bounded(batch_keys.distinct())
+    return stored.select(*keys).join(probe, keys, "left_semi").distinct()
+
+
 def check_primary_key(files: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per keyed source file: NULL keys, keys repeated within the
     file, and keys already present in the stored table."""

@@ -31,6 +31,7 @@ from marketfold import contracts as K
 from marketfold.functions.typing import typed
 from marketfold.operators import marts as M
 from marketfold.operators import staging as S
+from marketfold.operators.quality import stored_matches
 from marketfold.plans.raw_load import read_table
 from marketfold.plans.store import Store
 
@@ -83,8 +84,10 @@ class OrderMartUpdater:
     # -- merging -------------------------------------------------------------
     def _append_new_rows(self, table: str, rows: DataFrame) -> int:
         contract = K.contract(table)
-        batch = typed(rows, contract).dropDuplicates(list(contract.key))
-        fresh = batch.join(read_table(self.store, table).select(*contract.key), list(contract.key), "left_anti")
+        keys = list(contract.key)
+        batch = typed(rows, contract).dropDuplicates(keys)
+        known = stored_matches(read_table(self.store, table), batch.select(*keys), keys)
+        fresh = batch.join(known, keys, "left_anti")
         path = self.store.new_batch_path(table)
         fresh.write.parquet(path)
         written = self.spark.read.schema(contract.spark_schema()).parquet(path)
