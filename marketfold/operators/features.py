@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketfold.operators.joins import ZIP_PREFIX_VALUES, bounded
-from marketfold.operators.marts import calendar_columns
+from marketfold.operators.joins import ZIP_PREFIX_VALUES, bounded, skew_safe_join
+from marketfold.operators.marts import FACT_ORDERS_SQL, calendar_columns
 from marketfold.operators.staging import STG_REVIEWS_SQL
 
 REVIEW_COLUMNS = (
@@ -212,15 +212,17 @@ def order_lines_enriched(
     """Each order line with its order, product, category translation and
     seller. Every join is a left join to a table keyed on the join column,
     so no line is dropped or multiplied. Small dimensions are broadcast
-    after a size check; otherwise adaptive execution splits the partitions
-    of hot products or sellers."""
+    after a size check; larger ones are joined with the hot products or
+    sellers salted (``skew_safe_join``)."""
     lines = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     o = orders.select("order_id", "customer_id", "order_purchase_timestamp", "order_status")
-    p = bounded(products.select("product_id", "product_category_name"))
+    p = products.select("product_id", "product_category_name")
     c = bounded(categories.select("product_category_name", "product_category_name_english"))
-    s = bounded(sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"))
-    out = lines.join(o, "order_id", "left").join(p, "product_id", "left").join(c, "product_category_name", "left")
-    out = out.join(s, "seller_id", "left")
+    s = sellers.select("seller_id", "seller_state", "seller_zip_code_prefix")
+    line_key = ["order_id", "order_item_id"]
+    out = lines.join(o, "order_id", "left")
+    out = skew_safe_join(out, p, "product_id", line_key).join(c, "product_category_name", "left")
+    out = skew_safe_join(out, s, "seller_id", line_key)
     return out.select(
         "order_id",
         "order_item_id",
@@ -400,3 +402,27 @@ FROM shop_orders o JOIN shop_customers c USING (customer_id)
 WHERE o.order_delivered_customer_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+ORDER_LINES_ENRICHED_SQL = """
+SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id, l.price, l.freight_value,
+       o.customer_id, o.order_purchase_timestamp, o.order_status,
+       p.cat AS product_category_name, c.product_category_name_english,
+       s.seller_state, s.seller_zip_code_prefix
+FROM order_lines l
+LEFT JOIN shop_orders o USING (order_id)
+LEFT JOIN (SELECT product_id,
+                  CASE WHEN product_category_name IN (SELECT product_category_name FROM shop_categories)
+                       THEN product_category_name END AS cat
+           FROM shop_products) p USING (product_id)
+LEFT JOIN shop_categories c ON c.product_category_name = p.cat
+LEFT JOIN shop_sellers s USING (seller_id)
+"""
+
+TARGET_ENCODE_SQL = f"""
+WITH lines AS ({ORDER_LINES_ENRICHED_SQL}),
+fact AS ({FACT_ORDERS_SQL})
+SELECT lines.product_category_name, count(*) AS n_lines, avg(CAST(fact.review_score_avg AS DOUBLE)) AS target_mean
+FROM lines JOIN fact USING (order_id)
+WHERE fact.review_score_avg IS NOT NULL
+GROUP BY 1
+"""

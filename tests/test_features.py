@@ -135,3 +135,20 @@ def test_profile_counts_every_column(spark, odd_dir):
     reviews = pd.read_parquet(f"{odd_dir}/order_reviews.parquet")
     assert msg.n_distinct == reviews["review_comment_message"].nunique()
     assert msg.null_pct == pytest.approx(100 * reviews["review_comment_message"].isna().mean())
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from marketfold.operators.joins import skew_safe_join
+
+    # A third of the fact rows share one key.
+    fact = spark.createDataFrame(
+        [(i, "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(3000)] + [(9999, None), (10000, "missing")],
+        "line long, key string",
+    )
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{j}", f"v{j}") for j in range(50)], "key string, v string")
+    plain = fact.join(dim, "key", "left")
+    salted = skew_safe_join(fact, dim, "key", ["line"], max_broadcast_rows=10, salts=8)
+    assert salted.count() == plain.count() == 3002
+    assert salted.select(plain.columns).exceptAll(plain).count() == 0
+    broadcast = skew_safe_join(fact, dim, "key", ["line"])
+    assert broadcast.select(plain.columns).exceptAll(plain).count() == 0
