@@ -265,6 +265,70 @@ def delivery_performance_by_state(fact_orders: DataFrame, customers: DataFrame)
     )
 
 
+def seller_performance(stg_items: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Per seller: order lines, their gross value, distinct orders, the
+    share of the seller's delivered orders that arrived late, the mean
+    review score of its reviewed orders (each order once), and the seller's
+    share of all order lines. Lines are first reduced to one row per
+    (seller, order), so a seller with a large share of lines costs one row
+    per order in the join."""
+    total = stg_items.count()
+    per_order = stg_items.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("item_total").alias("_value")
+    )
+    orders = fact_orders.select("order_id", "delay_vs_estimated_days", "review_score_avg")
+    return (
+        per_order.join(orders, "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.sum("_lines").cast("long").alias("n_lines"),
+            F.sum("_value").alias("gross_value"),
+            F.count(F.lit(1)).alias("n_orders"),
+            F.count("delay_vs_estimated_days").alias("n_delivered"),
+            F.count_if(F.col("delay_vs_estimated_days") > 0).alias("n_late"),
+            F.avg(F.col("review_score_avg").cast("double")).alias("mean_review_score"),
+        )
+        .select(
+            "seller_id",
+            "n_lines",
+            "gross_value",
+            "n_orders",
+            F.when(F.col("n_delivered") > 0, F.col("n_late") / F.col("n_delivered")).alias("late_share"),
+            "mean_review_score",
+            (F.col("n_lines") / F.lit(total)).alias("share_of_lines"),
+        )
+    )
+
+
+def repeat_customers(fact_orders: DataFrame, customers: DataFrame, within_days: int = 90) -> DataFrame:
+    """Per month of a person's first purchase: persons, and how many placed
+    another order within ``within_days`` days of the first one.
+
+    The first order is each person's smallest (purchase time, order id);
+    the second is the smallest of the rest. Both are grouped minima,
+    combined map-side, so a person with very many orders is never gathered
+    in one place."""
+    orders = fact_orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
+        customers.select("customer_id", "customer_unique_id"), "customer_id", "inner"
+    )
+    rank_key = F.struct("order_purchase_timestamp", "order_id")
+    first = orders.groupBy("customer_unique_id").agg(F.min(rank_key).alias("_first"))
+    rest = orders.join(first, "customer_unique_id", "inner").where(rank_key > F.col("_first"))
+    second = rest.groupBy("customer_unique_id").agg(F.min("order_purchase_timestamp").alias("_second"))
+    people = first.join(second, "customer_unique_id", "left").select(
+        F.date_format(F.col("_first.order_purchase_timestamp"), "yyyy-MM").alias("first_month"),
+        (
+            F.col("_second").isNotNull()
+            & (F.col("_second") <= F.col("_first.order_purchase_timestamp") + F.expr(f"INTERVAL {within_days} DAYS"))
+        ).alias("_repeat"),
+    )
+    return (
+        people.groupBy("first_month")
+        .agg(F.count(F.lit(1)).alias("n_persons"), F.count_if("_repeat").alias("n_repeat"))
+        .withColumn("repeat_share", F.col("n_repeat") / F.col("n_persons"))
+    )
+
+
 # -- daily series ---------------------------------------------------------------------
 def daily_targets(fact_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Per day: delivered orders and the total paid for them (all payment
@@ -426,3 +490,28 @@ FROM lines JOIN fact USING (order_id)
 WHERE fact.review_score_avg IS NOT NULL
 GROUP BY 1
 """
+
+SELLER_PERFORMANCE_SQL = f"""
+WITH fact AS ({FACT_ORDERS_SQL}),
+per_order AS (SELECT seller_id, order_id, count(*) AS lines, sum(price + freight_value) AS value
+              FROM order_lines GROUP BY 1, 2),
+total AS (SELECT count(*) AS n FROM order_lines)
+SELECT seller_id, CAST(sum(lines) AS BIGINT) AS n_lines, sum(value) AS gross_value, count(*) AS n_orders,
+       count(*) FILTER (WHERE delay_vs_estimated_days > 0) / nullif(count(delay_vs_estimated_days), 0) AS late_share,
+       avg(CAST(review_score_avg AS DOUBLE)) AS mean_review_score,
+       sum(lines) / max(total.n) AS share_of_lines
+FROM per_order LEFT JOIN fact USING (order_id) CROSS JOIN total
+GROUP BY seller_id
+"""
+
+REPEAT_CUSTOMERS_SQL = """
+WITH o AS (SELECT c.customer_unique_id, o.order_id, o.order_purchase_timestamp AS ts
+           FROM shop_orders o JOIN shop_customers c USING (customer_id)),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY ts, order_id) AS rn FROM o),
+p AS (SELECT customer_unique_id, max(ts) FILTER (WHERE rn = 1) AS first_ts, max(ts) FILTER (WHERE rn = 2) AS second_ts
+      FROM r GROUP BY 1)
+SELECT strftime(first_ts, '%Y-%m') AS first_month, count(*) AS n_persons,
+       count(*) FILTER (WHERE second_ts <= first_ts + INTERVAL 90 DAY) AS n_repeat,
+       count(*) FILTER (WHERE second_ts <= first_ts + INTERVAL 90 DAY) / count(*) AS repeat_share
+FROM p GROUP BY 1
+"""

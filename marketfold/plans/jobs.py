@@ -479,6 +479,16 @@ def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, value, lateness and review score per seller."""
+    return X.seller_performance(staged(spark, source_dir, "stg_items"), fact_orders_frame(spark, source_dir))
+
+
+def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of persons ordering again within 90 days, by first month."""
+    return X.repeat_customers(fact_orders_frame(spark, source_dir), typed_table(spark, source_dir, "customers"))
+
+
 def daily_targets_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.daily_targets(fact_orders_frame(spark, source_dir), staged(spark, source_dir, "stg_payments"))
 
