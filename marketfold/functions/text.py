@@ -2,7 +2,7 @@
 
 Everything here builds Spark Column expressions, so the work runs inside the
 JVM's generated code; the only Python is the one-off construction of the
-accent-folding table on the driver.
+accent-folding table on the Spark driver.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 from marketfold.functions.text import MISSING_VALUE_TOKENS
 
 _INT_RANGE = {K.INT: (-(2**31), 2**31 - 1), K.SMALLINT: (-(2**15), 2**15 - 1)}
@@ -85,11 +85,11 @@ def type_column(df: DataFrame, name: str, kind: str) -> TypedColumn:
     return TypedColumn(value, present, violation)
 
 
-def typed_with_flags(df: DataFrame, contract: K.TableContract) -> DataFrame:
-    """Typed columns in contract order, plus a violation flag and a missing
+def typed_with_flags(df: DataFrame, spec: K.TableSchema) -> DataFrame:
+    """Typed columns in spec order, plus a violation flag and a missing
     flag per column (``__bad__<col>`` and ``__missing__<col>``)."""
     cols, flags = [], []
-    for c in contract.columns:
+    for c in spec.columns:
         tc = type_column(df, c.name, c.kind)
         cols.append(tc.value.alias(c.name))
         flags.append(tc.violation.alias(BAD_PREFIX + c.name))
@@ -97,9 +97,9 @@ def typed_with_flags(df: DataFrame, contract: K.TableContract) -> DataFrame:
     return df.select(*cols, *flags)
 
 
-def typed(df: DataFrame, contract: K.TableContract) -> DataFrame:
-    """The source typed as its contract declares, without checks."""
-    return df.select(*[type_column(df, c.name, c.kind).value.alias(c.name) for c in contract.columns])
+def typed(df: DataFrame, spec: K.TableSchema) -> DataFrame:
+    """The source typed as its spec declares, without checks."""
+    return df.select(*[type_column(df, c.name, c.kind).value.alias(c.name) for c in spec.columns])
 
 
 def drop_flags(df: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Data-quality checks that return their findings as DataFrames.
 
 Every check is an aggregation that Spark partitions and combines map-side;
-only the small per-table or per-column summary ever reaches the driver.
+only the small per-table or per-column summary ever reaches the Spark driver.
 Key checks group on the key first, so a key that repeats millions of times
 is reduced to one row per partition before any shuffle.
 """
@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 from marketfold.operators.joins import bounded
 from marketfold.functions.typing import BAD_PREFIX, MISSING_PREFIX, typed, typed_with_flags
 
@@ -22,12 +22,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def type_violation_counts(source: DataFrame, contract: K.TableContract) -> DataFrame:
+def type_violation_counts(source: DataFrame, spec: K.TableSchema) -> DataFrame:
     """Per declared column, the non-missing values that do not fit its type."""
-    flagged = typed_with_flags(source, contract)
-    counts = flagged.agg(*[F.count_if(F.col(BAD_PREFIX + c.name)).alias(c.name) for c in contract.columns])
-    return counts.unpivot([], contract.column_names, "column_name", "n_violations").select(
-        F.lit(contract.name).alias("table_name"), "column_name", "n_violations"
+    flagged = typed_with_flags(source, spec)
+    counts = flagged.agg(*[F.count_if(F.col(BAD_PREFIX + c.name)).alias(c.name) for c in spec.columns])
+    return counts.unpivot([], spec.column_names, "column_name", "n_violations").select(
+        F.lit(spec.name).alias("table_name"), "column_name", "n_violations"
     )
 
 
@@ -38,11 +38,11 @@ def check_types(files: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).withColumn("passes", F.col("n_violations") == 0)
 
 
-def missing_counts(source: DataFrame, contract: K.TableContract) -> DataFrame:
-    flagged = typed_with_flags(source, contract)
-    counts = flagged.agg(*[F.count_if(F.col(MISSING_PREFIX + c)).alias(c) for c in contract.required])
-    return counts.unpivot([], contract.required, "column_name", "n_missing").select(
-        F.lit(contract.name).alias("table_name"), "column_name", "n_missing"
+def missing_counts(source: DataFrame, spec: K.TableSchema) -> DataFrame:
+    flagged = typed_with_flags(source, spec)
+    counts = flagged.agg(*[F.count_if(F.col(MISSING_PREFIX + c)).alias(c) for c in spec.required])
+    return counts.unpivot([], spec.required, "column_name", "n_missing").select(
+        F.lit(spec.name).alias("table_name"), "column_name", "n_missing"
     )
 
 
@@ -131,8 +131,8 @@ def check_foreign_keys(children: dict[str, DataFrame], parents: dict[str, DataFr
         if t.name not in children or fk.parent not in parents:
             continue
         child = typed(children[t.name], t)
-        parent_contract = K.contract(fk.parent)
-        parent = typed(parents[fk.parent], parent_contract)
+        parent_spec = K.spec(fk.parent)
+        parent = typed(parents[fk.parent], parent_spec)
         frames.append(
             orphan_count(child, fk.column, parent, fk.parent_column).select(
                 F.lit(t.name).alias("child_table"),

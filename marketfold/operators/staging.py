@@ -1,6 +1,6 @@
 """Staging layer: one cleaning function per raw table.
 
-Each function takes the raw table as loaded (typed by its contract) and
+Each function takes the raw table as loaded (typed by its spec) and
 returns the staging table. All are narrow projections except
 ``stg_geolocation``, which collapses points into one row per ZIP prefix,
 state and normalized city; its aggregation combines map-side first, so a

@@ -39,19 +39,6 @@ class FileSystem:
         finally:
             out.close()
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 

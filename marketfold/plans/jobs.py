@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 from marketfold.functions.text import normalize_city as normalize_city_expr
 from marketfold.functions.typing import typed
 from marketfold.operators import features as X
@@ -37,7 +37,7 @@ from marketfold.sources.files import read_raw_files, read_source
 def typed_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source file typed as its raw table declares; products also get
     unknown categories set to NULL, as the products load does."""
-    c = K.contract(name)
+    c = K.spec(name)
     df = typed(read_source(spark, source_dir, c.source), c)
     if c is K.PRODUCTS:
         cats = typed(read_source(spark, source_dir, K.CATEGORIES.source), K.CATEGORIES)
@@ -206,7 +206,7 @@ def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Geolocation points with unique ids above those already stored."""
     store = Store.fresh(spark, "surrogate_key")
     R.declare_tables(store)
-    stored_max = R._stored_max_id(store, K.GEOLOCATION)
+    stored_max = R.stored_max_id(store, K.GEOLOCATION)
     points = read_source(spark, source_dir, "geo_points").select(*K.GEOLOCATION.column_names)
     return Q.surrogate_key(points, stored_max)
 

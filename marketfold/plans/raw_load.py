@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 from marketfold.functions.typing import BAD_PREFIX, MISSING_PREFIX, typed_with_flags
 from marketfold.operators.quality import orphan_count, primary_key_summary, repair_foreign_key, surrogate_key
 from marketfold.plans.store import Store
@@ -40,53 +40,53 @@ def declare_tables(store: Store) -> None:
 
 
 def read_table(store: Store, name: str) -> DataFrame:
-    c = K.contract(name)
+    c = K.spec(name)
     return store.read_raw(c.name, c.spark_schema())
 
 
-def _stored_max_id(store: Store, contract: K.TableContract) -> int:
-    stored = read_table(store, contract.name)
-    value = stored.agg(F.max(contract.generated_id)).first()[0]
+def stored_max_id(store: Store, spec: K.TableSchema) -> int:
+    stored = read_table(store, spec.name)
+    value = stored.agg(F.max(spec.generated_id)).first()[0]
     return int(value or 0)
 
 
 def load_file(
-    store: Store, contract: K.TableContract, source: DataFrame, tag: str | None = None, rejected_dir: str | None = None
+    store: Store, spec: K.TableSchema, source: DataFrame, tag: str | None = None, rejected_dir: str | None = None
 ) -> LoadReport:
     """Type, check and append one source file to its raw table, whole or
     not at all. ``tag`` names the batch (a replayed tag is not loaded
     twice); a rejected batch is written to ``rejected_dir`` when given."""
     spark = store.spark
-    order = K.RAW_TABLES.index(contract) + 1
-    report = LoadReport(contract.name, order)
-    flagged = typed_with_flags(source, contract)
+    order = K.RAW_TABLES.index(spec) + 1
+    report = LoadReport(spec.name, order)
+    flagged = typed_with_flags(source, spec)
 
     measures = [F.count(F.lit(1)).alias("n_rows")]
-    measures += [F.count_if(F.col(BAD_PREFIX + c)).alias(f"bad:{c}") for c in contract.column_names]
-    measures += [F.count_if(F.col(MISSING_PREFIX + c)).alias(f"missing:{c}") for c in contract.required]
+    measures += [F.count_if(F.col(BAD_PREFIX + c)).alias(f"bad:{c}") for c in spec.column_names]
+    measures += [F.count_if(F.col(MISSING_PREFIX + c)).alias(f"missing:{c}") for c in spec.required]
 
     data = flagged
-    if contract is K.PRODUCTS:
+    if spec is K.PRODUCTS:
         data = repair_foreign_key(flagged, read_table(store, "categories"))
         measures.append(F.count_if(F.col("repaired")).alias("repaired"))
-    out_cols = contract.column_names
-    if contract.generated_id:
-        data = surrogate_key(data, _stored_max_id(store, contract), contract.generated_id)
-        out_cols = [contract.generated_id] + out_cols
+    out_cols = spec.column_names
+    if spec.generated_id:
+        data = surrogate_key(data, stored_max_id(store, spec), spec.generated_id)
+        out_cols = [spec.generated_id] + out_cols
 
-    if tag and store.has_batch(contract.name, tag):
+    if tag and store.has_batch(spec.name, tag):
         report.loaded = True
         return report
-    seen = Observation(f"load_{contract.name}_{uuid.uuid4().hex[:8]}")
-    path = store.new_batch_path(contract.name, tag)
+    seen = Observation(f"load_{spec.name}_{uuid.uuid4().hex[:8]}")
+    path = store.new_batch_path(spec.name, tag)
     data.observe(seen, *measures).select(*out_cols).write.parquet(path)
     metrics = seen.get
     report.n_repaired = int(metrics.get("repaired", 0))
     problems = {k: int(v) for k, v in metrics.items() if k.startswith(("bad:", "missing:")) and v}
 
     if not problems:
-        batch = spark.read.schema(contract.spark_schema()).parquet(path)
-        problems.update(_key_problems(store, contract, batch))
+        batch = spark.read.schema(spec.spark_schema()).parquet(path)
+        problems.update(_key_problems(store, spec, batch))
     if problems:
         if rejected_dir:
             source.write.mode("overwrite").parquet(f"{rejected_dir}/{tag or uuid.uuid4().hex[:12]}")
@@ -99,16 +99,16 @@ def load_file(
     return report
 
 
-def _key_problems(store: Store, contract: K.TableContract, batch: DataFrame) -> dict:
+def _key_problems(store: Store, spec: K.TableSchema, batch: DataFrame) -> dict:
     """Key and reference violations of a written batch, computed by one
     Spark job: each check is a one-row aggregate, stacked as (check, count)
     rows and collected together."""
     checks: list[tuple[str, DataFrame]] = []
-    if contract.key:
-        summary = primary_key_summary(batch, contract.key, read_table(store, contract.name), contract.name)
+    if spec.key:
+        summary = primary_key_summary(batch, spec.key, read_table(store, spec.name), spec.name)
         checks.append(("key", summary.select("n_null_keys", "n_repeated_keys", "n_stored_keys")))
-    for fk in contract.foreign_keys:
-        if contract is K.PRODUCTS:
+    for fk in spec.foreign_keys:
+        if spec is K.PRODUCTS:
             continue  # categories were repaired, so no orphan can remain
         parent = read_table(store, fk.parent)
         checks.append((f"orphans:{fk.column}", orphan_count(batch, fk.column, parent, fk.parent_column)))

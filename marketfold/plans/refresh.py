@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 from marketfold.plans import layers as L
 from marketfold.plans.raw_load import LoadReport, load_all_raw, read_table
 from marketfold.plans.store import Store

@@ -22,12 +22,13 @@ unchanged.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 from marketfold.functions.typing import typed
 from marketfold.operators import marts as M
 from marketfold.operators import staging as S
@@ -83,14 +84,14 @@ class OrderMartUpdater:
 
     # -- merging -------------------------------------------------------------
     def _append_new_rows(self, table: str, rows: DataFrame) -> int:
-        contract = K.contract(table)
-        keys = list(contract.key)
-        batch = typed(rows, contract).dropDuplicates(keys)
+        spec = K.spec(table)
+        keys = list(spec.key)
+        batch = typed(rows, spec).dropDuplicates(keys)
         known = stored_matches(read_table(self.store, table), batch.select(*keys), keys)
         fresh = batch.join(known, keys, "left_anti")
         path = self.store.new_batch_path(table)
         fresh.write.parquet(path)
-        written = self.spark.read.schema(contract.spark_schema()).parquet(path)
+        written = self.spark.read.schema(spec.spark_schema()).parquet(path)
         n = written.count()
         if n:
             self.store.publish(path)
@@ -102,7 +103,7 @@ class OrderMartUpdater:
         named = None
         for t in FACT_TABLES:
             if t in batch:
-                ids = typed(batch[t], K.contract(t)).select("order_id")
+                ids = typed(batch[t], K.spec(t)).select("order_id")
                 named = ids if named is None else named.unionByName(ids)
         counts = {t: self._append_new_rows(t, batch[t]) for t in FACT_TABLES if t in batch}
         if named is None:
@@ -153,14 +154,12 @@ class OrderMartUpdater:
 
 
 def _tag() -> str:
-    import uuid
-
     return uuid.uuid4().hex[:12]
 
 
 def _fact_orders_schema(spark):
     empty = {
-        t: spark.createDataFrame([], K.contract(t).spark_schema()) for t in FACT_TABLES
+        t: spark.createDataFrame([], K.spec(t).spark_schema()) for t in FACT_TABLES
     }
     return M.fact_orders(
         S.stg_orders(empty["orders"]),

@@ -1,6 +1,6 @@
-"""Table contracts of the nine raw marketplace tables.
+"""Table specs of the nine raw marketplace tables.
 
-A contract is plain data: the columns in file order with their declared
+A spec is plain data: the columns in file order with their declared
 types and nullability, the primary key, and the foreign keys. The loaders,
 the quality checks and the profiles are all driven by these definitions, so
 adding a column means editing one place.
@@ -50,7 +50,7 @@ class ForeignKey:
 
 
 @dataclass(frozen=True)
-class TableContract:
+class TableSchema:
     """One raw table: its name, the source file it loads from and its rules."""
 
     name: str
@@ -86,7 +86,7 @@ class TableContract:
 
 C = Column
 
-CUSTOMERS = TableContract(
+CUSTOMERS = TableSchema(
     "customers",
     "shop_customers",
     (
@@ -99,7 +99,7 @@ CUSTOMERS = TableContract(
     key=("customer_id",),
 )
 
-GEOLOCATION = TableContract(
+GEOLOCATION = TableSchema(
     "geolocation",
     "geo_points",
     (
@@ -112,7 +112,7 @@ GEOLOCATION = TableContract(
     generated_id="geolocation_id",
 )
 
-CATEGORIES = TableContract(
+CATEGORIES = TableSchema(
     "categories",
     "shop_categories",
     (
@@ -122,7 +122,7 @@ CATEGORIES = TableContract(
     key=("product_category_name",),
 )
 
-SELLERS = TableContract(
+SELLERS = TableSchema(
     "sellers",
     "shop_sellers",
     (
@@ -134,7 +134,7 @@ SELLERS = TableContract(
     key=("seller_id",),
 )
 
-PRODUCTS = TableContract(
+PRODUCTS = TableSchema(
     "products",
     "shop_products",
     (
@@ -152,7 +152,7 @@ PRODUCTS = TableContract(
     foreign_keys=(ForeignKey("product_category_name", "categories", "product_category_name"),),
 )
 
-ORDERS = TableContract(
+ORDERS = TableSchema(
     "orders",
     "shop_orders",
     (
@@ -169,7 +169,7 @@ ORDERS = TableContract(
     foreign_keys=(ForeignKey("customer_id", "customers", "customer_id"),),
 )
 
-ITEMS = TableContract(
+ITEMS = TableSchema(
     "items",
     "order_lines",
     (
@@ -189,7 +189,7 @@ ITEMS = TableContract(
     ),
 )
 
-PAYMENTS = TableContract(
+PAYMENTS = TableSchema(
     "payments",
     "order_payments",
     (
@@ -203,7 +203,7 @@ PAYMENTS = TableContract(
     foreign_keys=(ForeignKey("order_id", "orders", "order_id"),),
 )
 
-REVIEWS = TableContract(
+REVIEWS = TableSchema(
     "reviews",
     "order_reviews",
     (
@@ -221,7 +221,7 @@ REVIEWS = TableContract(
 )
 
 # Load order: parents before children.
-RAW_TABLES: tuple[TableContract, ...] = (
+RAW_TABLES: tuple[TableSchema, ...] = (
     CUSTOMERS,
     GEOLOCATION,
     CATEGORIES,
@@ -237,13 +237,13 @@ BY_NAME = {t.name: t for t in RAW_TABLES}
 BY_SOURCE = {t.source: t for t in RAW_TABLES}
 
 
-def contract(name: str) -> TableContract:
-    """Look a contract up by raw table name or by source file name."""
+def spec(name: str) -> TableSchema:
+    """Look a spec up by raw table name or by source file name."""
     if name in BY_NAME:
         return BY_NAME[name]
     return BY_SOURCE[name]
 
 
-def all_foreign_keys() -> list[tuple[TableContract, ForeignKey]]:
+def all_foreign_keys() -> list[tuple[TableSchema, ForeignKey]]:
     """The seven declared foreign keys, in load order of the child."""
     return [(t, fk) for t in RAW_TABLES for fk in t.foreign_keys]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 
 
 def read_source(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
@@ -20,4 +20,4 @@ def read_source(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
 def read_raw_files(spark: SparkSession, source_dir: str, tables=None) -> dict[str, DataFrame]:
     """The source files keyed by raw table name (customers, orders, ...)."""
     wanted = tables or [t.name for t in K.RAW_TABLES]
-    return {name: read_source(spark, source_dir, K.contract(name).source) for name in wanted}
+    return {name: read_source(spark, source_dir, K.spec(name).source) for name in wanted}

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 from marketfold.plans.layers import grain_check
 from marketfold.plans.raw_load import declare_tables, load_file, read_table
 from marketfold.plans.store import CheckFailed, Store

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 from marketfold.operators import marts as M
 from marketfold.operators import staging as S
 
@@ -126,7 +126,7 @@ def test_dim_date(facts):
 
 
 def test_empty_inputs_give_empty_marts(spark):
-    empty = {t: spark.createDataFrame([], K.contract(t).spark_schema()) for t in ("orders", "items", "payments", "reviews")}
+    empty = {t: spark.createDataFrame([], K.spec(t).spark_schema()) for t in ("orders", "items", "payments", "reviews")}
     fo = M.fact_orders(
         S.stg_orders(empty["orders"]), S.stg_items(empty["items"]), S.stg_payments(empty["payments"]), S.stg_reviews(empty["reviews"])
     )

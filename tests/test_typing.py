@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from marketfold import contracts as K
+from marketfold import schemas as K
 from marketfold.functions.typing import type_column
 
 
