@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marketfold.operators.sketches import heavy_hitters
 
-# Largest dimension broadcast to every executor. Wider than this, the join
-# shuffles both sides and adaptive execution splits any skewed partition.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest dimension broadcast to every executor. The dimensions joined here
+# are projected to two or three narrow columns first, so this bound keeps a
+# broadcast near 100 MB. Wider than this, the join shuffles both sides.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
