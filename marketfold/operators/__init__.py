@@ -1 +1,2 @@
-"""operators"""
+"""DataFrame-to-DataFrame operators: checks, layers, profiles, features,
+sketches and models."""

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over files arriving in a landing folder."""
