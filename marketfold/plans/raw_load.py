@@ -10,6 +10,7 @@ passes; otherwise it is removed and nothing of the file becomes visible.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,12 +51,20 @@ def stored_max_id(store: Store, spec: K.TableSchema) -> int:
     return int(value or 0)
 
 
-def load_file(
+@dataclass
+class StagedLoad:
+    """A checked batch written but not yet published (``path`` is None
+    when the batch failed its checks or was already loaded)."""
+
+    report: LoadReport
+    path: str | None
+
+
+def stage_file(
     store: Store, spec: K.TableSchema, source: DataFrame, tag: str | None = None, rejected_dir: str | None = None
-) -> LoadReport:
-    """Type, check and append one source file to its raw table, whole or
-    not at all. ``tag`` names the batch (a replayed tag is not loaded
-    twice); a rejected batch is written to ``rejected_dir`` when given."""
+) -> StagedLoad:
+    """Type, check and write one source file to a hidden batch folder.
+    The batch is not visible until ``publish_staged``."""
     spark = store.spark
     order = K.RAW_TABLES.index(spec) + 1
     report = LoadReport(spec.name, order)
@@ -76,7 +85,7 @@ def load_file(
 
     if tag and store.has_batch(spec.name, tag):
         report.loaded = True
-        return report
+        return StagedLoad(report, None)
     seen = Observation(f"load_{spec.name}_{uuid.uuid4().hex[:8]}")
     path = store.new_batch_path(spec.name, tag)
     data.observe(seen, *measures).select(*out_cols).write.parquet(path)
@@ -92,11 +101,32 @@ def load_file(
             source.write.mode("overwrite").parquet(f"{rejected_dir}/{tag or uuid.uuid4().hex[:12]}")
         store.discard(path)
         report.problems = problems
-        return report
-    store.publish(path)
+        return StagedLoad(report, None)
     report.n_rows = int(metrics["n_rows"])
     report.loaded = True
-    return report
+    return StagedLoad(report, path)
+
+
+def publish_staged(store: Store, staged: StagedLoad) -> LoadReport:
+    if staged.path is not None:
+        store.publish(staged.path)
+    return staged.report
+
+
+def withdraw_staged(store: Store, staged: StagedLoad) -> LoadReport:
+    """Drop a staged batch because an earlier file of the run failed."""
+    if staged.path is not None:
+        store.discard(staged.path)
+    return LoadReport(staged.report.table_name, staged.report.load_order)
+
+
+def load_file(
+    store: Store, spec: K.TableSchema, source: DataFrame, tag: str | None = None, rejected_dir: str | None = None
+) -> LoadReport:
+    """Type, check and append one source file to its raw table, whole or
+    not at all. ``tag`` names the batch (a replayed tag is not loaded
+    twice); a rejected batch is written to ``rejected_dir`` when given."""
+    return publish_staged(store, stage_file(store, spec, source, tag, rejected_dir))
 
 
 def _key_problems(store: Store, spec: K.TableSchema, batch: DataFrame) -> dict:
@@ -128,20 +158,45 @@ def _key_problems(store: Store, spec: K.TableSchema, batch: DataFrame) -> dict:
     return {r.k: int(r.v) for r in combined.collect() if r.v}
 
 
-def load_all_raw(store: Store, files: dict[str, DataFrame]) -> list[LoadReport]:
+def load_levels() -> list[list[K.TableSchema]]:
+    """The raw tables grouped by depth in the foreign-key graph: a table's
+    level is one more than its deepest parent's. Tables of one level do not
+    refer to each other."""
+    depth: dict[str, int] = {}
+    for t in K.RAW_TABLES:
+        depth[t.name] = 1 + max((depth[fk.parent] for fk in t.foreign_keys), default=0)
+    levels: dict[int, list[K.TableSchema]] = {}
+    for t in K.RAW_TABLES:
+        levels.setdefault(depth[t.name], []).append(t)
+    return [levels[d] for d in sorted(levels)]
+
+
+def load_all_raw(store: Store, files: dict[str, DataFrame], parallel: int = 4) -> list[LoadReport]:
     """Load the nine files parents first. The first rejected file stops the
-    run: it and every later table report ``loaded`` false and 0 rows."""
+    run: it and every later table report ``loaded`` false and 0 rows.
+
+    Files of one level of the foreign-key graph are checked concurrently as
+    separate Spark jobs; their batches are then published in load order, so
+    a failure still withholds every later file."""
     declare_tables(store)
-    reports: list[LoadReport] = []
+    reports: dict[str, LoadReport] = {}
     stopped = False
-    for i, t in enumerate(K.RAW_TABLES, start=1):
-        if stopped or t.name not in files:
-            reports.append(LoadReport(t.name, i))
-            continue
-        report = load_file(store, t, files[t.name])
-        reports.append(report)
-        stopped = not report.loaded
-    return reports
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for level in load_levels():
+            present = [t for t in level if t.name in files]
+            staged = {} if stopped else dict(
+                zip([t.name for t in present], pool.map(lambda t: stage_file(store, t, files[t.name]), present))
+            )
+            for t in level:
+                order = K.RAW_TABLES.index(t) + 1
+                if t.name not in staged:
+                    reports[t.name] = LoadReport(t.name, order)
+                elif stopped:
+                    reports[t.name] = withdraw_staged(store, staged[t.name])
+                else:
+                    reports[t.name] = publish_staged(store, staged[t.name])
+                    stopped = not reports[t.name].loaded
+    return [reports[t.name] for t in K.RAW_TABLES]
 
 
 LOAD_REPORT_SCHEMA = T.StructType(

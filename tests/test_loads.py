@@ -151,3 +151,25 @@ def test_truncate_restarts_generated_ids(spark, store):
     assert read_table(store, "geolocation").count() == 0
     load_file(store, K.GEOLOCATION, df)
     assert read_table(store, "geolocation").first().geolocation_id == first_id
+
+
+def test_load_all_raw_stops_at_first_rejected_file(spark, sf0001):
+    from marketfold.plans.raw_load import load_all_raw
+    from marketfold.sources.files import read_raw_files
+
+    files = read_raw_files(spark, sf0001)
+    # One order loses its customer, so the orders file breaks a required value.
+    files["orders"] = files["orders"].withColumn(
+        "customer_id", F.when(F.col("order_id") == files["orders"].first().order_id, None).otherwise(F.col("customer_id"))
+    )
+    store = Store.fresh(spark, "stop")
+    reports = load_all_raw(store, files)
+    assert [r.table_name for r in reports] == [t.name for t in K.RAW_TABLES]
+    assert [r.loaded for r in reports] == [True] * 5 + [False] * 4
+    assert all(r.n_rows == 0 for r in reports[5:])
+    for t in ("orders", "items", "payments", "reviews"):
+        assert read_table(store, t).count() == 0
+    assert read_table(store, "products").count() == files["products"].count()
+    again = load_all_raw(store, read_raw_files(spark, sf0001))
+    assert not any(r.loaded for r in again)
+    assert read_table(store, "geolocation").count() == files["geolocation"].count()
