@@ -113,11 +113,14 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column
 
     The child is first reduced to its distinct values with their row
     counts; only those probe the parent, so a value carried by a large share
-    of the child rows costs one row in the join.
+    of the child rows costs one row in the join. When the distinct values
+    pass the broadcast size check (a new batch against a large parent
+    table), the parent is scanned against them without a shuffle.
     """
     values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     parents = parent.select(F.col(parent_column).alias(column))
-    return values.join(parents, column, "left_anti").agg(
+    known = stored_matches(parents, values.select(column), [column])
+    return values.join(known, column, "left_anti").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_orphans")
     )
 
@@ -190,3 +193,35 @@ def surrogate_key(df: DataFrame, stored_max: Column | int = 0, name: str = "geol
     """
     base = stored_max if isinstance(stored_max, Column) else F.lit(int(stored_max))
     return df.select((F.monotonically_increasing_id() + base + F.lit(1)).alias(name), *df.columns)
+
+
+# -- reference SQL (DuckDB, over the source files as views) --------------------
+def _orphans_sql(child: str, child_file: str, column: str, parent: str, parent_file: str, parent_column: str) -> str:
+    return (
+        f"SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, "
+        f"'{parent_column}' AS parent_column, count(*) AS n_orphans, count(*) = 0 AS passes "
+        f"FROM {child_file} WHERE {column} IS NOT NULL "
+        f"AND {column} NOT IN (SELECT {parent_column} FROM {parent_file} WHERE {parent_column} IS NOT NULL)"
+    )
+
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    _orphans_sql(t.name, t.source, fk.column, fk.parent, K.spec(fk.parent).source, fk.parent_column)
+    for t, fk in K.all_foreign_keys()
+)
+
+
+def _primary_key_sql(name: str, source: str, keys: tuple[str, ...]) -> str:
+    cols = ", ".join(keys)
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (
+        f"SELECT '{name}' AS table_name, CAST(sum(n) AS BIGINT) AS n_rows, "
+        f"CAST(coalesce(sum(n) FILTER (WHERE {any_null}), 0) AS BIGINT) AS n_null_keys, "
+        f"count(*) FILTER (WHERE NOT ({any_null}) AND n > 1) AS n_repeated_keys, "
+        f"CAST(0 AS BIGINT) AS n_stored_keys, "
+        f"coalesce(sum(n) FILTER (WHERE {any_null}), 0) = 0 AND count(*) FILTER (WHERE NOT ({any_null}) AND n > 1) = 0 "
+        f"AS passes FROM (SELECT {cols}, count(*) AS n FROM {source} GROUP BY {cols})"
+    )
+
+
+CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join(_primary_key_sql(t.name, t.source, t.key) for t in K.RAW_TABLES if t.key)
