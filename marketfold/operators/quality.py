@@ -108,18 +108,21 @@ def check_primary_key(files: dict[str, DataFrame], stored: dict[str, DataFrame]
     return _union(frames)
 
 
-def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def orphan_count(
+    child: DataFrame, column: str, parent: DataFrame, parent_column: str, probe_parent: bool = False
+) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent value.
 
     The child is first reduced to its distinct values with their row
     counts; only those probe the parent, so a value carried by a large share
-    of the child rows costs one row in the join. When the distinct values
-    pass the broadcast size check (a new batch against a large parent
-    table), the parent is scanned against them without a shuffle.
+    of the child rows costs one row in the join. With ``probe_parent`` (a
+    new batch checked against a large stored parent table) the batch's
+    distinct values are broadcast when they pass the size check, and the
+    parent is only scanned against them, never shuffled.
     """
     values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     parents = parent.select(F.col(parent_column).alias(column))
-    known = stored_matches(parents, values.select(column), [column])
+    known = stored_matches(parents, values.select(column), [column]) if probe_parent else parents
     return values.join(known, column, "left_anti").agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_orphans")
     )

@@ -141,7 +141,8 @@ def _key_problems(store: Store, spec: K.TableSchema, batch: DataFrame) -> dict:
         if spec is K.PRODUCTS:
             continue  # categories were repaired, so no orphan can remain
         parent = read_table(store, fk.parent)
-        checks.append((f"orphans:{fk.column}", orphan_count(batch, fk.column, parent, fk.parent_column)))
+        orphans = orphan_count(batch, fk.column, parent, fk.parent_column, probe_parent=True)
+        checks.append((f"orphans:{fk.column}", orphans))
     if not checks:
         return {}
     stacked = [
