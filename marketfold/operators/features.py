@@ -329,6 +329,27 @@ def repeat_customers(fact_orders: DataFrame, customers: DataFrame, within_days:
     )
 
 
+def review_response_times(stg_reviews: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per review score and month of review creation: review rows, the
+    mean time from creation to answer in days, and how many answers came
+    more than ``late_after_days`` days after creation."""
+    seconds = F.timestamp_diff(
+        "SECOND", F.col("review_creation_date").cast("timestamp_ntz"), F.col("review_answer_timestamp")
+    )
+    days = seconds / F.lit(86400.0)
+    return (
+        stg_reviews.select(
+            "review_score", F.date_format("review_creation_date", "yyyy-MM").alias("creation_month"), days.alias("_days")
+        )
+        .groupBy("review_score", "creation_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.avg("_days").alias("mean_days_to_answer"),
+            F.count_if(F.col("_days") > late_after_days).alias("n_late_answers"),
+        )
+    )
+
+
 # -- daily series ---------------------------------------------------------------------
 def daily_targets(fact_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Per day: delivered orders and the total paid for them (all payment
@@ -515,3 +536,13 @@ SELECT strftime(first_ts, '%Y-%m') AS first_month, count(*) AS n_persons,
        count(*) FILTER (WHERE second_ts <= first_ts + INTERVAL 90 DAY) / count(*) AS repeat_share
 FROM p GROUP BY 1
 """
+
+REVIEW_RESPONSE_TIMES_SQL = """
+WITH r AS (SELECT review_score, strftime(CAST(review_creation_date AS DATE), '%Y-%m') AS creation_month,
+                  date_diff('second', CAST(CAST(review_creation_date AS DATE) AS TIMESTAMP), review_answer_timestamp)
+                      / 86400.0 AS days
+           FROM order_reviews)
+SELECT review_score, creation_month, count(*) AS n_reviews, avg(days) AS mean_days_to_answer,
+       count(*) FILTER (WHERE days > 30) AS n_late_answers
+FROM r GROUP BY 1, 2
+"""

@@ -489,6 +489,11 @@ def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.repeat_customers(fact_orders_frame(spark, source_dir), typed_table(spark, source_dir, "customers"))
 
 
+def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from review creation to answer per score and month."""
+    return X.review_response_times(staged(spark, source_dir, "stg_reviews"))
+
+
 def daily_targets_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.daily_targets(fact_orders_frame(spark, source_dir), staged(spark, source_dir, "stg_payments"))
 
