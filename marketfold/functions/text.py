@@ -52,8 +52,9 @@ def accent_translation() -> tuple[str, str]:
     """Source and target strings for ``F.translate``.
 
     Built by rule: every precomposed lower-case Latin letter whose canonical
-    decomposition is one ASCII letter plus combining marks maps to that
-    letter. Upper case is not needed because the text is lower-cased first.
+    decomposition is one base letter plus combining marks maps to that base
+    letter (``ǽ`` to ``æ``, which the special spellings then turn into
+    ``ae``). Upper case is not needed because the text is lower-cased first.
     """
     src, dst = [], []
     for lo, hi in _LATIN_BLOCKS:
@@ -62,7 +63,7 @@ def accent_translation() -> tuple[str, str]:
             if ch.lower() != ch:
                 continue
             base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-            if len(base) == 1 and base.isascii() and base.isalpha() and base != ch:
+            if len(base) == 1 and base != ch:
                 src.append(ch)
                 dst.append(base)
     return "".join(src), "".join(dst)

@@ -152,3 +152,26 @@ def test_skew_safe_join_equals_plain_join(spark):
     assert salted.select(plain.columns).exceptAll(plain).count() == 0
     broadcast = skew_safe_join(fact, dim, "key", ["line"])
     assert broadcast.select(plain.columns).exceptAll(plain).count() == 0
+
+
+def test_dedup_with_one_hot_review_id(spark):
+    import datetime as dt
+
+    # Made-up review rows: one review id sits on a third of them.
+    base = dt.datetime(2022, 1, 1)
+    rows = []
+    for i in range(900):
+        rid = "hot" if i % 3 == 0 else f"r{i}"
+        rows.append((rid, f"o{i:04d}", 1 + i % 5, None, None, base.date(), base + dt.timedelta(minutes=i % 7), False))
+    schema = (
+        "review_id string, order_id string, review_score smallint, review_comment_title string, "
+        "review_comment_message string, review_creation_date date, review_answer_timestamp timestamp_ntz, "
+        "has_comment boolean"
+    )
+    df = spark.createDataFrame(rows, schema).repartition(5)
+    out = {r.review_id: r for r in X.dedup_reviews(df).collect()}
+    assert len(out) == 601
+    hot = [r for r in rows if r[0] == "hot"]
+    latest = max(r[6] for r in hot)
+    expected = min(r[1] for r in hot if r[6] == latest)
+    assert out["hot"].order_id == expected and out["hot"].review_answer_timestamp == latest

@@ -4,6 +4,8 @@ import re
 import unicodedata
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketfold.functions.text import MISSING_VALUE_TOKENS, normalize_city, null_if_missing
@@ -77,3 +79,27 @@ def test_missing_tokens(spark):
     assert out[: len(MISSING_VALUE_TOKENS)] == [None] * len(MISSING_VALUE_TOKENS)
     assert out[len(MISSING_VALUE_TOKENS):] == [" ", "-", "na", "Na"]
     assert df.where(F.col("v") == "").count() == 1
+
+LATINISH = st.text(
+    alphabet=st.one_of(
+        st.characters(min_codepoint=0x20, max_codepoint=0x24F),
+        st.sampled_from(list("ßæœøłđ̧́̃ \t-/'")),
+    ),
+    max_size=30,
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(LATINISH, min_size=50, max_size=200))
+def test_property_matches_brute_force(spark, values):
+    got = _normalize_all(spark, values)
+    assert got == [brute_force(v) for v in values]
+    assert _normalize_all(spark, got) == got
+
+
+def test_every_latin_letter_matches_brute_force(spark):
+    letters = [chr(c) for lo, hi in ((0x20, 0x24F), (0x1E00, 0x1EFF)) for c in range(lo, hi + 1)]
+    values = letters + [f"a{x}b" for x in letters] + [unicodedata.normalize("NFD", x) for x in letters]
+    got = _normalize_all(spark, values)
+    mismatches = [(v, g, brute_force(v)) for v, g in zip(values, got) if g != brute_force(v)]
+    assert not mismatches, mismatches[:10]
