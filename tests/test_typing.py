@@ -1,6 +1,9 @@
 """Coercion of text and typed source columns to the declared types."""
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -51,3 +54,32 @@ def test_timestamps_and_dates(spark):
 def test_doubles_reject_non_finite(spark):
     got = _typed(spark, [1.5, float("inf"), float("nan")], "double", K.DOUBLE)
     assert [g[2] for g in got] == [False, True, True]
+
+
+@settings(max_examples=4, deadline=None)
+@given(
+    st.lists(
+        st.decimals(min_value=-(10**9), max_value=10**9, places=4, allow_nan=False, allow_infinity=False),
+        min_size=20,
+        max_size=100,
+    )
+)
+def test_money_property(spark, values):
+    got = _typed(spark, [format(v, "f") for v in values], "string", K.MONEY)
+    for v, (value, present, bad) in zip(values, got):
+        cents = v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        if abs(cents) < 10**8:
+            assert value == cents and not bad
+        else:
+            assert value is None and bad
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=20, max_size=100))
+def test_whole_number_property(spark, values):
+    got = _typed(spark, values, "double", K.INT)
+    for v, (value, present, bad) in zip(values, got):
+        if float(v).is_integer():
+            assert value == int(v) and not bad
+        else:
+            assert value is None and bad
