@@ -93,8 +93,11 @@ def stored_matches(stored: DataFrame, batch_keys: DataFrame, keys: list[str]) ->
     distinct keys pass the broadcast size check they are broadcast and the
     stored table is only scanned, never shuffled. Beyond the bound both
     sides are shuffled on the key."""
+    stored_keys = stored.select(*keys)
+    if stored_keys.isEmpty():
+        return stored_keys
     probe = bounded(batch_keys.distinct())
-    return stored.select(*keys).join(probe, keys, "left_semi").distinct()
+    return stored_keys.join(probe, keys, "left_semi").distinct()
 
 
 def check_primary_key(files: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None) -> DataFrame:
