@@ -350,6 +350,30 @@ def review_response_times(stg_reviews: DataFrame, late_after_days: int = 30) ->
     )
 
 
+def category_monthly_sales(lines: DataFrame) -> DataFrame:
+    """Per English category name and purchase month, over lines of orders
+    that are not canceled or unavailable: lines, distinct orders and gross
+    value (price plus freight). Lines without a translated category form
+    the NULL-category row. The distinct-order count first groups by
+    (category, month, order) on all three columns, so a popular category is
+    spread over many tasks before its orders are counted."""
+    live = lines.where(~F.coalesce(F.col("order_status").isin("canceled", "unavailable"), F.lit(False)))
+    return (
+        live.select(
+            F.col("product_category_name_english").alias("category"),
+            F.date_format("order_purchase_timestamp", "yyyy-MM").alias("purchase_month"),
+            "order_id",
+            (F.col("price") + F.col("freight_value")).alias("_value"),
+        )
+        .groupBy("category", "purchase_month")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_distinct("order_id").alias("n_orders"),
+            F.sum("_value").alias("gross_value"),
+        )
+    )
+
+
 # -- daily series ---------------------------------------------------------------------
 def daily_targets(fact_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Per day: delivered orders and the total paid for them (all payment
@@ -546,3 +570,12 @@ SELECT review_score, creation_month, count(*) AS n_reviews, avg(days) AS mean_da
        count(*) FILTER (WHERE days > 30) AS n_late_answers
 FROM r GROUP BY 1, 2
 """
+
+CATEGORY_MONTHLY_SALES_SQL = f"""
+WITH l AS ({ORDER_LINES_ENRICHED_SQL})
+SELECT product_category_name_english AS category, strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month,
+       count(*) AS n_lines, count(DISTINCT order_id) AS n_orders, sum(price + freight_value) AS gross_value
+FROM l
+WHERE NOT coalesce(order_status IN ('canceled', 'unavailable'), false)
+GROUP BY 1, 2
+"""

@@ -494,6 +494,11 @@ def review_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.review_response_times(staged(spark, source_dir, "stg_reviews"))
 
 
+def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders and gross value per category and month."""
+    return X.category_monthly_sales(order_lines_enriched_frame(spark, source_dir))
+
+
 def daily_targets_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.daily_targets(fact_orders_frame(spark, source_dir), staged(spark, source_dir, "stg_payments"))
 
