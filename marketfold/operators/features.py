@@ -374,6 +374,26 @@ def category_monthly_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+# Bounding box of the country the marketplace serves, in degrees: latitude
+# from 33.75 S to 5.27 N, longitude from 73.99 W to 34.79 W.
+COUNTRY_LAT = (-33.75, 5.27)
+COUNTRY_LNG = (-73.99, -34.79)
+
+
+def geo_points_outside_country(geolocation: DataFrame) -> DataFrame:
+    """Per ZIP prefix that has any point outside the country's bounding
+    box: all its points, the points outside, and their share. Exact repeats
+    count as separate points; the hot ZIP prefix is combined map-side."""
+    lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
+    outside = ~(lat.between(*COUNTRY_LAT) & lng.between(*COUNTRY_LNG))
+    return (
+        geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_prefix"))
+        .agg(F.count(F.lit(1)).alias("n_points"), F.count_if(outside).alias("n_outside"))
+        .where(F.col("n_outside") > 0)
+        .withColumn("outside_share", F.col("n_outside") / F.col("n_points"))
+    )
+
+
 # -- daily series ---------------------------------------------------------------------
 def daily_targets(fact_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Per day: delivered orders and the total paid for them (all payment
@@ -579,3 +599,13 @@ FROM l
 WHERE NOT coalesce(order_status IN ('canceled', 'unavailable'), false)
 GROUP BY 1, 2
 """
+
+GEO_POINTS_OUTSIDE_COUNTRY_SQL = """
+SELECT geolocation_zip_code_prefix AS zip_prefix, count(*) AS n_points,
+       count(*) FILTER (WHERE NOT (geolocation_lat BETWEEN -33.75 AND 5.27
+                                   AND geolocation_lng BETWEEN -73.99 AND -34.79)) AS n_outside,
+       n_outside / n_points AS outside_share
+FROM geo_points
+GROUP BY 1
+HAVING n_outside > 0
+"""

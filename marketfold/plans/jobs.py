@@ -499,6 +499,11 @@ def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.category_monthly_sales(order_lines_enriched_frame(spark, source_dir))
 
 
+def geo_points_outside_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ZIP prefixes with geolocation points outside the country's bounds."""
+    return X.geo_points_outside_country(typed_table(spark, source_dir, "geolocation"))
+
+
 def daily_targets_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.daily_targets(fact_orders_frame(spark, source_dir), staged(spark, source_dir, "stg_payments"))
 
