@@ -1,58 +1,27 @@
-"""Bounded-memory heavy hitters.
-
-Each partition keeps a Misra-Gries summary of at most ``k`` counters while
-it streams through its rows in Arrow batches; the summaries of all
-partitions are then added up with an ordinary grouped sum. A counter
-undercounts a value by at most n_p / (k + 1) in a partition of n_p rows,
-so the merged estimate is never above the true count and never below it by
-more than N / (k + 1) for N rows in all. A hot value costs one counter, not
-one task.
-"""
+"""Frequent values of a column from a bounded-memory sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketfold.session import ship_by_value
-
-ship_by_value(__name__)
-
-
-def _shrink(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count from all
-    counters and keep the positive ones, leaving at most k."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summaries(column: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf[column].value_counts(dropna=True)
-            summary = _shrink(summary.add(batch, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"value": summary.index.astype(str), "n": summary.values.astype("int64")})
-
-    return run
+#: The sketch misses a value's count by at most this many rows per tracked item.
+ERROR_FACTOR = 3.5
 
 
-def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
-    """(value, n_approx) for the values a k-counter summary retains."""
-    per_partition = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summaries(column, k), "value string, n long"
+def heavy_hitters(df: DataFrame, column: str, k: int, error_share: float = 0.0005) -> DataFrame:
+    """``(value, n_approx)`` of the ``k`` most frequent non-NULL values, each
+    count within ``error_share`` of the row count of the truth."""
+    tracked = max(4 * k, int(ERROR_FACTOR / error_share) + 1)
+    values = df.select(F.col(column).cast("string").alias("value")).where("value is not null")
+    top = values.agg(F.expr(f"approx_top_k(value, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("value"), F.col("t.count").alias("n_approx")
     )
-    return per_partition.groupBy("value").agg(F.sum("n").alias("n_approx"))
 
 
 def top_k_approx(df: DataFrame, column: str, top: int = 10, error_share: float = 0.0005) -> DataFrame:
     """The ``top`` most frequent values with estimated counts, each within
     ``error_share`` of the row count of the truth."""
-    k = int(1 / error_share)
-    return heavy_hitters(df, column, k).orderBy(F.col("n_approx").desc(), F.col("value")).limit(top)
+    found = heavy_hitters(df, column, top, error_share)
+    return found.orderBy(F.col("n_approx").desc(), F.col("value")).limit(top)

@@ -7,8 +7,10 @@ present; only a local session without it gets a private temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +33,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ship_by_value(module_name: str) -> None:
-    """Pickle the functions of ``module_name`` by value, so Python workers
-    can run them even where this package is not installed."""
-    import sys
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that Python
+    workers can import it even where it is not installed."""
+    import marketfold
 
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    sc = spark.sparkContext
+    if getattr(sc, "_marketfold_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(marketfold.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="marketfold-package-"), "marketfold-package.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    sc._marketfold_shipped = True
