@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketfold.llm import setsketch, words
 from marketfold.llm.saved import saved
-from marketfold.llm.similar_sets import Banding, similar_groups
+from marketfold.llm.similar_sets import Banding, shared_buckets, similar_groups
 from marketfold.llm.tasks import map_batches
 from marketfold.sources.files import read_source
 
@@ -100,7 +100,8 @@ def near_duplicates(docs: DataFrame, banding: Banding = BANDING_85) -> DataFrame
         sets = map_batches(texts.join(wanted, "doc_id"), _items, "set_key binary, items array<long>")
         return sets.dropDuplicates(["set_key"])
 
-    groups = similar_groups(distinct.select("set_key", "size", "registers"), items_of, banding)
+    sketches = distinct.select("set_key", "size", "registers")
+    groups = similar_groups(shared_buckets(sketches, banding), items_of, banding, sketches)
     placed = distinct.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left").select(
         "set_key", "first_id", F.coalesce("component", "set_key").alias("component")
     )

@@ -19,9 +19,10 @@ _MULTIPLIERS = np.random.default_rng(99_991).integers(1, 2**31, 1024, dtype=np.u
 _CHUNK = 1 << 15
 
 
-def registers(hashes: np.ndarray, bounds: np.ndarray, n_registers: int) -> np.ndarray:
-    """Registers of many sets: items of set ``i`` are
-    ``hashes[bounds[i]:bounds[i + 1]]``; no set may be empty."""
+def lowest_values(hashes: np.ndarray, bounds: np.ndarray, n_registers: int) -> np.ndarray:
+    """The smallest of each of ``n_registers`` 32-bit hash functions over the
+    items of many sets. Items of set ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``,
+    repeats allowed; no set may be empty."""
     items = (hashes >> np.uint64(32)).astype(np.uint32)
     lowest = np.empty((len(bounds) - 1, n_registers), dtype=np.uint32)
     first = 0
@@ -32,6 +33,12 @@ def registers(hashes: np.ndarray, bounds: np.ndarray, n_registers: int) -> np.nd
         for i in range(n_registers):
             lowest[first:last, i] = np.minimum.reduceat(part * _MULTIPLIERS[i], starts)
         first = last
+    return lowest
+
+
+def registers(hashes: np.ndarray, bounds: np.ndarray, n_registers: int) -> np.ndarray:
+    """The sketches of many sets, given as for ``lowest_values``."""
+    lowest = lowest_values(hashes, bounds, n_registers)
     exponential = -np.log1p(-(lowest + 0.5) / 2.0**32) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, TOP + 1).astype("<u2")
 

@@ -1,8 +1,8 @@
 """Groups of similar sets: candidates from banded sketches, links confirmed on
 the full sets, components over the links.
 
-The caller supplies one row per distinct set, ``(set_key, size, registers)``,
-and the sets' items on request. No step lists all pairs of a bucket:
+The caller supplies the members of shared buckets, ``(bucket, set_key, n)`` with
+the bucket's size, and the sets' items on request. No step lists all pairs of a bucket:
 
 1. Each bucket is compared with its hub, the member that shares most buckets.
    A family of copies of one text is linked here, whatever its size.
@@ -45,15 +45,22 @@ class Banding:
 
 
 def similar_groups(
-    sketches: DataFrame, items_of: Callable[[DataFrame], DataFrame], banding: Banding
+    members: DataFrame,
+    items_of: Callable[[DataFrame], DataFrame],
+    banding: Banding,
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """``(id, component)`` for every set that is linked to another one.
 
-    ``items_of`` maps a frame of distinct ``set_key`` to ``(set_key, items)``.
+    ``items_of`` maps a frame of distinct ``set_key`` to ``(set_key, items)``. With
+    ``sketches(set_key, size, registers)``, pairs that these rule out are dropped
+    before the sets are fetched.
     """
-    members = saved(_shared_buckets(sketches, banding), "buckets")
-    stars = saved(_stars(members), "stars")
-    likely = saved(_likely(stars, sketches, banding), "likely")
+    members = saved(members, "buckets")
+    likely = _stars(members)
+    if sketches is not None:
+        likely = _likely(saved(likely, "stars"), sketches, banding)
+    likely = saved(likely, "likely")
     needed = likely.select(F.col("a").alias("set_key")).union(likely.select("b")).distinct()
     links = saved(_confirmed(likely, items_of(needed), banding), "confirmed")
     linked = connected_components(links)
@@ -65,7 +72,8 @@ def similar_groups(
     return connected_components(joined.union(more))
 
 
-def _shared_buckets(sketches: DataFrame, banding: Banding) -> DataFrame:
+def shared_buckets(sketches: DataFrame, banding: Banding) -> DataFrame:
+    """``(bucket, set_key, n)`` for each bucket of registers with several sets."""
     width = 2 * banding.rows
     keys = [
         F.xxhash64(F.lit(band), F.substring("registers", 1 + band * width, width)) for band in range(banding.bands)

@@ -19,18 +19,23 @@ BLOCK_BYTES = 2 << 20
 _STRIDE = 1 << 16
 
 
-def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
-    """A 256-entry membership table for inclusive byte ranges."""
-    table = np.zeros(256, dtype=bool)
-    for low, high in ranges:
-        table[low : high + 1] = True
-    return table
-
-
-#: Space, tab, line feed, vertical tab, form feed, carriage return.
-WHITE_SPACE = byte_set((0x20, 0x20), (0x09, 0x0D))
-#: Every ASCII character that is neither a digit nor a letter.
-NOT_ALPHANUMERIC = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
+def byte_kinds(*separators: tuple[int, int]) -> np.ndarray:
+    """A 256-entry table of byte kinds: 0 for separators, given as inclusive
+    ranges, and 1 for everything else. Words are runs of one kind above 0."""
+    kinds = np.ones(256, dtype=np.uint8)
+    for low, high in separators:
+        kinds[low : high + 1] = 0
+    return kinds
+
+
+#: Words end at a space, tab, line feed, vertical tab, form feed or carriage return.
+WHITE_SPACE = byte_kinds((0x20, 0x20), (0x09, 0x0D))
+#: Words end at every ASCII character that is neither a digit nor a letter.
+SYMBOLS = byte_kinds((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
+#: Runs of symbols are words too, apart from the letters they touch.
+WORDS_AND_SYMBOLS = np.where(WHITE_SPACE == 0, 0, 2 - SYMBOLS).astype(np.uint8)
+#: Words end at spaces only.
+SPACES = byte_kinds((0x20, 0x20))
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -102,20 +107,23 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
         row = end
 
 
-def split_words(block: TextBlock, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Maximal runs of non-separator bytes within each text, with their hashes."""
-    gap = separators[block.data]
-    n = len(gap)
-    opens, closes = np.empty(n + 1, dtype=bool), np.empty(n + 1, dtype=bool)
-    opens[0], closes[n] = True, True
-    opens[1:], closes[:n] = gap, gap
-    opens[block.offsets], closes[block.offsets] = True, True
-    starts = np.flatnonzero(opens[:n] & ~gap)
-    ends = np.flatnonzero(closes[1:] & ~gap) + 1
-    return Words(starts, ends, _hash_ranges(block.data, starts, ends), np.searchsorted(starts, block.offsets))
+def split_words(block: TextBlock, kinds: np.ndarray = WHITE_SPACE) -> Words:
+    """Maximal runs of one kind of byte within each text, with their hashes."""
+    return split_kinds(block, kinds[block.data])
+
+
+def split_kinds(block: TextBlock, kind: np.ndarray) -> Words:
+    """As ``split_words``, with the kind of every byte of the block given."""
+    edges = np.ones(len(kind) + 1, dtype=bool)
+    np.not_equal(kind[1:], kind[:-1], out=edges[1:-1])
+    edges[block.offsets] = True
+    filled = kind != 0
+    starts = np.flatnonzero(edges[:-1] & filled)
+    ends = np.flatnonzero(edges[1:] & filled) + 1
+    return Words(starts, ends, hash_ranges(block.data, starts, ends), np.searchsorted(starts, block.offsets))
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each byte range. Ranges must not overlap and must be
     in order. Running sums are taken over strides that begin at a range, so the
     power tables stay small; a range longer than a stride is hashed in parts."""
