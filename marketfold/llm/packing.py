@@ -10,6 +10,7 @@ of a power of two, which need no padding.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -89,6 +90,12 @@ class WordTokenizer:
         return [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
+@functools.lru_cache(maxsize=1)
+def _word_tokenizer(tokenizer: str) -> WordTokenizer:
+    """One tokenizer per worker, so that later tasks find its words known."""
+    return WordTokenizer(tokenizer)
+
+
 class ShardIndex:
     """BM25 postings over the tokens of a shard's documents."""
 
@@ -185,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     shards = max(1, round(n_bytes / SHARD_BYTES))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(shared.value)
+        encoder = _word_tokenizer(shared.value)
         for batch in batches:
             doc_ids = batch["doc_id"].to_pylist()
             for block in words.text_blocks(batch["text"]):

@@ -9,6 +9,7 @@ whole. If the overlap holds no such token, it is widened.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterator
@@ -118,6 +119,12 @@ class PieceCounter:
         return None
 
 
+@functools.lru_cache(maxsize=1)
+def _piece_counter(model: bytes) -> PieceCounter:
+    """One counter per worker, so that later tasks find its words known."""
+    return PieceCounter(model)
+
+
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` of every whole text, under the
     SentencePiece model whose file contents are given. No begin or end tokens
@@ -125,7 +132,7 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(shared.value)
+        counter = _piece_counter(shared.value)
         for batch in batches:
             for block in words.text_blocks(batch["text"]):
                 yield pa.RecordBatch.from_arrays(
