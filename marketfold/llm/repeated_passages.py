@@ -7,7 +7,7 @@ earlier in the same one. Three steps, each spread over the cluster:
 1. Every block sends the hashes of its distinct windows, dealt by hash.
 2. For each hash, the blocks after the first one that has it are told so, with
    one bit per window they sent.
-3. Every block compiles the phrases confirmed to recur into Aho-Corasick
+3. Every block compiles phrases of the passages confirmed to recur into Aho-Corasick
    automata of bounded size and streams its documents through them, to locate
    every occurrence and drop the words it covers.
 """
@@ -29,10 +29,13 @@ from marketfold.sources.files import read_source
 WINDOW_WORDS = 13
 BLOCK_BYTES = 6 << 20
 PART_BYTES = 16 << 20
+#: Words of the phrases that the automata look for.
+SEED_WORDS = (WINDOW_WORDS + 1) // 2
 #: Phrases per automaton. Their words must fit the code points of a string.
-AUTOMATON_PHRASES = 60_000
+AUTOMATON_PHRASES = 100_000
 #: Stands for every word that no phrase of the automaton holds.
 _OTHER = 1
+_NOT_RECURRING = -2
 
 
 class BlockWindows:
@@ -107,29 +110,56 @@ def _repeated(found: BlockWindows, flags: pa.Table, parts: int) -> tuple[np.ndar
 
 
 def _covered(found: BlockWindows, recurring: np.ndarray, home: np.ndarray) -> np.ndarray:
-    """Words covered by a recurring phrase outside the document it stays in."""
-    edges = np.zeros(len(found.hashes) + 1, dtype=np.int64)
-    document = np.repeat(np.unique(found.texts["order"].to_numpy(), return_inverse=True)[1], np.diff(found.bounds))
-    text = np.repeat(np.arange(len(found.bounds) - 1), np.diff(found.bounds))
-    for at in range(0, len(recurring), AUTOMATON_PHRASES):
-        begins = found.starts[found.first[recurring[at : at + AUTOMATON_PHRASES]]]
-        stays = home[at : at + AUTOMATON_PHRASES].tolist()
-        used = np.unique(found.hashes[(begins[:, None] + np.arange(WINDOW_WORDS)).ravel()])
-        place = np.minimum(np.searchsorted(used, found.hashes), len(used) - 1)
-        codes = np.where(used[place] == found.hashes, place + _OTHER + 1, _OTHER)
-        codes = np.where(codes >= 0xD800, codes + 0x800, codes)  # no surrogates
-        stream = codes.astype("<u4").tobytes().decode("utf-32-le")
-        automaton = ahocorasick.Automaton()
-        for begin, stay in zip(begins.tolist(), stays, strict=True):
-            automaton.add_word(stream[begin : begin + WINDOW_WORDS], stay)
-        automaton.make_automaton()
-        hits = np.array(list(automaton.iter(stream)), dtype=np.int64).reshape(-1, 2)
-        last, stay = hits[:, 0], hits[:, 1]
-        first = last - WINDOW_WORDS + 1
-        good = (text[first] == text[last]) & (document[last] != stay)
-        np.add.at(edges, first[good], 1)
-        np.add.at(edges, last[good] + 1, -1)
-    return np.cumsum(edges[:-1]) > 0
+    """Words covered by a recurring window outside the document it stays in.
+
+    Of every ``SEED_WORDS`` places one begins a seed, so each window holds a whole
+    seed. The automata look for seeds; around each one that occurs, the windows
+    it can belong to are compared with those of the passage it comes from.
+    """
+    n_words = len(found.hashes)
+    window_at = np.full(n_words + SEED_WORDS, -1)
+    window_at[found.starts] = np.arange(len(found.starts))
+    stays = np.full(len(found.distinct), _NOT_RECURRING)
+    stays[recurring] = home
+    begins = found.starts[found.first[recurring]]
+    sources = np.unique(-(-begins // SEED_WORDS) * SEED_WORDS)
+    seeds = words.window_hashes(found.hashes, SEED_WORDS)[sources]
+    sources = sources[np.argsort(seeds, kind="stable")]
+    _, first, counts = np.unique(np.sort(seeds), return_index=True, return_counts=True)
+    marked = np.zeros(n_words + WINDOW_WORDS, dtype=np.int64)
+    for at in range(0, len(first), AUTOMATON_PHRASES):
+        ends, phrases = _occurrences(found.hashes, sources[first[at : at + AUTOMATON_PHRASES]])
+        # A seed may come from several passages; all of them are compared.
+        n = counts[at + phrases]
+        here = np.repeat(ends - SEED_WORDS + 1, n)
+        there = sources[np.repeat(first[at + phrases] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        for back in range(SEED_WORDS):
+            inside = (here >= back) & (there >= back)
+            place, source = window_at[here[inside] - back], window_at[there[inside] - back]
+            both = (place >= 0) & (source >= 0)
+            place, source = place[both], source[both]
+            kind = found.kind[place]
+            same = (kind == found.kind[source]) & (stays[kind] != _NOT_RECURRING)
+            place = place[same & (stays[kind] != found.document[place])]
+            marked[found.starts[place]] = 1
+    reach = np.cumsum(marked)
+    return reach[:n_words] - np.concatenate((np.zeros(WINDOW_WORDS, dtype=np.int64), reach))[:n_words] > 0
+
+
+def _occurrences(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place where one of the phrases that begin at ``begins`` ends, and
+    which phrase it is. Words are coded as characters of one string."""
+    used = np.unique(hashes[(begins[:, None] + np.arange(SEED_WORDS)).ravel()])
+    place = np.minimum(np.searchsorted(used, hashes), len(used) - 1)
+    codes = np.where(used[place] == hashes, place + _OTHER + 1, _OTHER)
+    codes = np.where(codes >= 0xD800, codes + 0x800, codes)  # no surrogates
+    stream = codes.astype("<u4").tobytes().decode("utf-32-le")
+    automaton = ahocorasick.Automaton()
+    for phrase, begin in enumerate(begins.tolist()):
+        automaton.add_word(stream[begin : begin + SEED_WORDS], phrase)
+    automaton.make_automaton()
+    hits = np.array(list(automaton.iter(stream)), dtype=np.int64).reshape(-1, 2)
+    return hits[:, 0], hits[:, 1]
 
 
 def _remove(parts: int):
