@@ -61,13 +61,13 @@ def similar_groups(
     if sketches is not None:
         likely = _likely(saved(likely, "stars"), sketches, banding)
     likely = saved(likely, "likely")
-    needed = likely.select(F.col("a").alias("set_key")).union(likely.select("b")).distinct()
-    links = saved(_confirmed(likely, items_of(needed), banding), "confirmed")
+    items = saved(items_of(members.select("set_key").distinct()), "items")
+    links = saved(_confirmed(likely, items, banding), "confirmed")
     linked = connected_components(links)
     rest = saved(_unresolved(members, linked), "unresolved")
     if rest.isEmpty():
         return linked
-    more = _compare_blocks(rest, items_of(rest.select("set_key").distinct()), banding)
+    more = _compare_blocks(rest, items, banding)
     joined = linked.select(F.col("id").alias("a"), F.col("component").alias("b"))
     return connected_components(joined.union(more))
 
@@ -124,7 +124,6 @@ def _likely(pairs: DataFrame, sketches: DataFrame, banding: Banding) -> DataFram
 
 
 def _confirmed(pairs: DataFrame, items: DataFrame, banding: Banding) -> DataFrame:
-    items = saved(items, "items")
     left = items.select(F.col("set_key").alias("a"), F.col("items").alias("a_items"))
     right = items.select(F.col("set_key").alias("b"), F.col("items").alias("b_items"))
     common = F.size(F.array_intersect("a_items", "b_items"))
