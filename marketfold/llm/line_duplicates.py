@@ -157,8 +157,7 @@ def duplicate_lines(docs: DataFrame, banding: Banding = BANDING) -> DataFrame:
     def items_of(keys: DataFrame) -> DataFrame:
         found = lines.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
         wanted = found.groupBy("doc_id").agg(F.collect_list("set_key").alias("wanted"))
-        sets = map_batches(texts.join(wanted, "doc_id"), _line_items, "set_key binary, items array<long>")
-        return sets.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"])
+        return map_batches(texts.join(wanted, "doc_id"), _line_items, "set_key binary, items array<long>")
 
     groups = similar_groups(members, items_of, banding).withColumnRenamed("id", "set_key")
     placed = lines.join(groups, "set_key", "left").select(

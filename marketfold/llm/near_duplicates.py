@@ -97,8 +97,7 @@ def near_duplicates(docs: DataFrame, banding: Banding = BANDING_85) -> DataFrame
 
     def items_of(keys: DataFrame) -> DataFrame:
         wanted = keys.join(distinct, "set_key").select(F.col("first_id").alias("doc_id"), "set_key")
-        sets = map_batches(texts.join(wanted, "doc_id"), _items, "set_key binary, items array<long>")
-        return sets.dropDuplicates(["set_key"])
+        return map_batches(texts.join(wanted, "doc_id"), _items, "set_key binary, items array<long>")
 
     sketches = distinct.select("set_key", "size", "registers")
     groups = similar_groups(shared_buckets(sketches, banding), items_of, banding, sketches)
