@@ -47,7 +47,7 @@ def split_item(text: str) -> tuple[str, str]:
 
 
 def _grams(text: str) -> np.ndarray:
-    block = next(words.text_blocks(pa.array([text]))).lowered()
+    block = words.whole_block(pa.array([text])).lowered()
     hashes = words.split_words(block, words.SYMBOLS).hashes
     return np.unique(words.window_hashes(hashes, max(1, min(OVERLAP_WORDS, len(hashes)))))
 
@@ -70,7 +70,7 @@ class ItemIndex:
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]]) -> ItemIndex:
-        block = next(words.text_blocks(pa.array([text for _, text in rows]), 1 << 40)).lowered()
+        block = words.whole_block(pa.array([text for _, text in rows])).lowered()
         split = words.split_words(block, words.SYMBOLS)
         sizes = np.diff(split.bounds)
         terms, which = np.unique(split.hashes, return_inverse=True)

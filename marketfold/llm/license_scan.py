@@ -87,7 +87,7 @@ class Automaton:
 
 
 def _hashes(phrase: str) -> np.ndarray:
-    block = next(words.text_blocks(pa.array([phrase])))
+    block = words.whole_block(pa.array([phrase]))
     return words.split_words(block, words.SYMBOLS).hashes
 
 

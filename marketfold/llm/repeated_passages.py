@@ -46,7 +46,7 @@ class BlockWindows:
         texts = texts.sort_by([("order", "ascending")]).combine_chunks()
         column = texts["text"].combine_chunks()
         self.texts = texts
-        self.block = next(words.text_blocks(column, 1 << 62))
+        self.block = words.whole_block(column)
         split = words.split_words(self.block)
         self.bounds, self.hashes = split.bounds, split.hashes
         self.starts = words.window_starts(split.bounds, WINDOW_WORDS)

@@ -14,7 +14,7 @@ import numpy as np
 from marketfold.llm.words import TextBlock, Words
 
 _SLOTS = 1 << 20
-_POOL = 1 << 22
+_POOL = 1 << 21
 
 
 class WordIds:
@@ -26,8 +26,8 @@ class WordIds:
 
     def _clear(self) -> None:
         self._keys = np.zeros(_SLOTS, dtype=np.uint64)
-        self._starts = np.zeros(_SLOTS, dtype=np.int64)
-        self._lengths = np.zeros(_SLOTS, dtype=np.int64)
+        self._starts = np.zeros(_SLOTS, dtype=np.int32)
+        self._lengths = np.zeros(_SLOTS, dtype=np.int32)
         self.pool = np.empty(1 << 16, dtype=np.int32)
         self._used = 0
 
@@ -37,7 +37,7 @@ class WordIds:
         if self._used > _POOL:
             self._clear()
         slots = (words.hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
-        starts, lengths = self._starts[slots], self._lengths[slots]
+        starts, lengths = self._starts[slots].astype(np.int64), self._lengths[slots].astype(np.int64)
         missing = np.flatnonzero(self._keys[slots] != words.hashes)
         if len(missing):
             _, first, inverse = np.unique(words.hashes[missing], return_index=True, return_inverse=True)

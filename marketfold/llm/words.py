@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+_BLOCK_ROWS = 1000
 _STRIDE = 1 << 16
 
 
@@ -92,19 +93,21 @@ class Words:
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut a string column into blocks of whole texts. A null is an empty text;
     a text longer than ``block_bytes`` forms a block of its own."""
+    row = 0
+    while row < len(column):
+        block = whole_block(column.slice(row, _BLOCK_ROWS), row)
+        end = max(1, int(np.searchsorted(block.offsets, block_bytes, side="right")) - 1)
+        yield TextBlock(row, block.data[: block.offsets[end]], block.offsets[: end + 1])
+        row += end
+
+
+def whole_block(column: pa.Array, first_row: int = 0) -> TextBlock:
+    """A string column as one block, whatever its size."""
     column = pc.fill_null(column, "").cast(pa.large_string())
-    if not len(column):
-        return
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data else np.empty(0, dtype=np.uint8)
-    row = 0
-    while row < len(column):
-        limit = offsets[row] + block_bytes
-        end = max(row + 1, int(np.searchsorted(offsets, limit, side="right")) - 1)
-        part = offsets[row : end + 1]
-        yield TextBlock(row, data[part[0] : part[-1]], part - part[0])
-        row = end
+    return TextBlock(first_row, data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
 def split_words(block: TextBlock, kinds: np.ndarray = WHITE_SPACE) -> Words:
