@@ -245,7 +245,7 @@ def delivery_performance_by_state(fact_orders: DataFrame, customers: DataFrame)
     """Per customer state and purchase month: orders with a delivery time,
     how many arrived after the estimated date, and the mean delay and
     delivery time in days. Orders without a delivery time are left out."""
-    states = customers.select("customer_id", "customer_state")
+    states = customers.select("customer_id", F.upper("customer_state").alias("customer_state"))
     delivered = fact_orders.where(F.col("delay_vs_estimated_days").isNotNull()).select(
         "customer_id",
         F.date_format("order_date", "yyyy-MM").alias("purchase_month"),
@@ -517,7 +517,7 @@ WHERE review_comment_message IS NOT NULL
 """
 
 DELIVERY_PERFORMANCE_BY_STATE_SQL = """
-SELECT c.customer_state, strftime(CAST(o.order_purchase_timestamp AS DATE), '%Y-%m') AS purchase_month,
+SELECT upper(c.customer_state) AS customer_state, strftime(CAST(o.order_purchase_timestamp AS DATE), '%Y-%m') AS purchase_month,
        count(*) AS n_delivered,
        count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE)
                               - CAST(o.order_estimated_delivery_date AS DATE) > 0) AS n_late,

@@ -29,7 +29,7 @@ from marketfold.operators import staging as S
 from marketfold.plans import layers as L
 from marketfold.plans import raw_load as R
 from marketfold.plans import refresh as RF
-from marketfold.plans.store import Store
+from marketfold.plans.store import CheckFailed, Store
 from marketfold.sources.files import read_raw_files, read_source
 
 
@@ -286,8 +286,11 @@ def load_all_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- layer entry points ------------------------------------------------------------
 def _loaded_store(spark: SparkSession, source_dir: str, label: str) -> Store:
+    """A store with all nine files loaded; raises if any file was rejected."""
     store = Store.fresh(spark, label)
-    R.load_sources(spark, source_dir, store)
+    rejected = {r.table_name: r.problems for r in R.load_sources(spark, source_dir, store) if not r.loaded}
+    if rejected:
+        raise CheckFailed(f"rejected files: {rejected}", rejected)
     return store
 
 

@@ -71,8 +71,10 @@ class Store:
         return path
 
     def has_batch(self, table: str, tag: str) -> bool:
-        """Whether a published, live batch carries ``tag``."""
-        return any(p.endswith(f"-{tag}") for p in self._live_batches(table))
+        """Whether a published, live batch carries exactly ``tag``."""
+        # Names are b-<time>-<id>-<tag>; only the tag may hold further dashes.
+        names = (p.rsplit("/", 1)[-1].split("-", 3) for p in self._live_batches(table))
+        return any(parts[3:] == [tag] for parts in names)
 
     def _live_batches(self, table: str) -> list[str]:
         names = self.fs.list_names(self.raw_dir(table))
