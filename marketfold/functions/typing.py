@@ -19,6 +19,8 @@ from marketfold import schemas as K
 from marketfold.functions.text import MISSING_VALUE_TOKENS
 
 _INT_RANGE = {K.INT: (-(2**31), 2**31 - 1), K.SMALLINT: (-(2**15), 2**15 - 1)}
+#: Plain decimal notation. A cast to double also takes forms like 12f or 0x10p0.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _MONEY_LIMIT = 10**8  # decimal(10,2): at most eight digits before the point
 
 BAD_PREFIX = "__bad__"
@@ -41,12 +43,18 @@ def _source_value(df: DataFrame, name: str) -> tuple[Column, Column, T.DataType]
     return raw, raw.isNotNull(), dtype
 
 
+def _as_double(raw: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        raw = F.when(raw.rlike(_NUMBER), raw)
+    return raw.try_cast("double")
+
+
 def _as_whole_number(raw: Column, dtype: T.DataType, kind: str) -> tuple[Column, Column]:
     lo, hi = _INT_RANGE[kind]
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         ok = raw.between(lo, hi)
         return F.when(ok, raw.cast(K.SPARK_TYPES[kind])), ok
-    d = raw.try_cast("double")
+    d = _as_double(raw, dtype)
     ok = d.isNotNull() & ~F.isnan(d) & (d == F.floor(d)) & d.between(lo, hi)
     return F.when(ok, d.cast(K.SPARK_TYPES[kind])), ok
 
@@ -63,11 +71,11 @@ def type_column(df: DataFrame, name: str, kind: str) -> TypedColumn:
     elif kind in (K.INT, K.SMALLINT):
         value, ok = _as_whole_number(raw, dtype, kind)
     elif kind == K.DOUBLE:
-        d = raw.try_cast("double")
+        d = _as_double(raw, dtype)
         ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
         value = F.when(ok, d)
     elif kind == K.MONEY:
-        cents = F.round(raw.try_cast("decimal(38,10)"), 2)
+        cents = raw.try_cast("decimal(38,2)")  # rounds once, half away from zero
         ok = cents.isNotNull() & (F.abs(cents) < _MONEY_LIMIT)
         value = F.when(ok, cents.cast(T.DecimalType(10, 2)))
     elif kind == K.TIMESTAMP:
@@ -100,7 +108,3 @@ def typed_with_flags(df: DataFrame, spec: K.TableSchema) -> DataFrame:
 def typed(df: DataFrame, spec: K.TableSchema) -> DataFrame:
     """The source typed as its spec declares, without checks."""
     return df.select(*[type_column(df, c.name, c.kind).value.alias(c.name) for c in spec.columns])
-
-
-def drop_flags(df: DataFrame) -> DataFrame:
-    return df.select(*[c for c in df.columns if not c.startswith(("__bad__", "__missing__"))])

@@ -9,6 +9,7 @@ passes; otherwise it is removed and nothing of the file becomes visible.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -21,17 +22,51 @@ from marketfold import schemas as K
 from marketfold.functions.typing import BAD_PREFIX, MISSING_PREFIX, typed_with_flags
 from marketfold.operators.quality import orphan_count, primary_key_summary, repair_foreign_key, surrogate_key
 from marketfold.plans.store import Store
+from marketfold.sources.csv import read_csv
 from marketfold.sources.files import read_raw_files
 
+logger = logging.getLogger(__name__)
+
+#: Why a file is rejected, by the start of the problem's name; the first counts.
+REASONS = {
+    "bad:": "type",
+    "missing:": "missing value",
+    "key:n_null": "missing value",
+    "key:n_repeated": "repeated key",
+    "key:n_stored": "stored key",
+    "orphans:": "no parent",
+}
+
 
 @dataclass
 class LoadReport:
+    """What became of one file. ``n_records`` is None when it was not read."""
+
     table_name: str
     load_order: int
     n_rows: int = 0
     loaded: bool = False
     problems: dict = field(default_factory=dict)
     n_repaired: int = 0
+    n_records: int | None = None
+
+    @property
+    def outcome(self) -> str:
+        if self.loaded:
+            return "loaded"
+        return "rejected" if self.problems else "not run"
+
+    @property
+    def reason(self) -> str | None:
+        return next((why for start, why in REASONS.items() if any(p.startswith(start) for p in self.problems)), None)
+
+    def log(self) -> None:
+        if self.problems:
+            logger.warning("%s: file rejected (%s): %s", self.table_name, self.reason, self.problems)
+        else:
+            logger.info("%s: %s, %d rows written", self.table_name, self.outcome, self.n_rows)
+        if self.loaded and self.n_repaired:
+            logger.warning("%s: %d unknown categories set to NULL", self.table_name, self.n_repaired)
 
 
 def declare_tables(store: Store) -> None:
@@ -91,6 +126,7 @@ def stage_file(
     data.observe(seen, *measures).select(*out_cols).write.parquet(path)
     metrics = seen.get
     report.n_repaired = int(metrics.get("repaired", 0))
+    report.n_records = int(metrics["n_rows"])
     problems = {k: int(v) for k, v in metrics.items() if k.startswith(("bad:", "missing:")) and v}
 
     if not problems:
@@ -102,7 +138,7 @@ def stage_file(
         store.discard(path)
         report.problems = problems
         return StagedLoad(report, None)
-    report.n_rows = int(metrics["n_rows"])
+    report.n_rows = report.n_records
     report.loaded = True
     return StagedLoad(report, path)
 
@@ -110,6 +146,7 @@ def stage_file(
 def publish_staged(store: Store, staged: StagedLoad) -> LoadReport:
     if staged.path is not None:
         store.publish(staged.path)
+    staged.report.log()
     return staged.report
 
 
@@ -215,6 +252,28 @@ def reports_frame(spark: SparkSession, reports: list[LoadReport]) -> DataFrame:
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
+OUTCOME_SCHEMA = (
+    "run int, table_name string, load_order int, outcome string, reason string, "
+    "n_records bigint, n_stored bigint, n_repaired bigint"
+)
+
+
+def outcomes_frame(spark: SparkSession, runs: list[list[LoadReport]]) -> DataFrame:
+    """One row per run and raw table: what was stored, repaired or rejected."""
+    rows = [
+        (i, r.table_name, r.load_order, r.outcome, r.reason, r.n_records, r.n_rows, r.n_repaired if r.loaded else 0)
+        for i, reports in enumerate(runs, start=1)
+        for r in reports
+    ]
+    return spark.createDataFrame(rows, OUTCOME_SCHEMA)
+
+
+def load_csv_sources(spark: SparkSession, csv_dir: str, store: Store) -> list[LoadReport]:
+    """Load the nine source files from CSV: ``csv_dir`` holds a file or a
+    folder of files named after each source."""
+    return load_all_raw(store, {t.name: read_csv(spark, f"{csv_dir}/{t.source}", t.column_names) for t in K.RAW_TABLES})
+
+
 def load_sources(spark: SparkSession, source_dir: str, store: Store, tables=None) -> list[LoadReport]:
     """Load the named source files (default: all nine) from ``source_dir``."""
     return load_all_raw(store, read_raw_files(spark, source_dir, tables))

@@ -3,10 +3,12 @@ replacement.
 
 Layout under the store root::
 
-    raw/<table>/b-<time>-<id>/      one accepted batch (append-only tables)
-    raw/<table>/t-<time>            truncation mark: older batches are gone
-    <layer>/<table>/v-<time>-<id>/  one version (replaced tables)
-    _state/<name>                   progress marks of multi-step jobs
+    raw/<table>/b-<number>-<id>/      one accepted batch (append-only tables)
+    raw/<table>/t-<number>-<id>       truncation mark: older batches are gone
+    <layer>/<table>/v-<number>-<id>/  one version (replaced tables)
+    _state/<name>                     progress marks of multi-step jobs
+
+Numbers grow within a table's folder, so the order never depends on clocks.
 
 A batch or version folder becomes visible only when it holds the
 ``_PUBLISHED`` mark, which is created after Spark has committed the write
@@ -18,7 +20,6 @@ complete new version. One writer per table is assumed.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable
 
@@ -32,10 +33,6 @@ from marketfold.session import new_folder
 PUBLISHED = "_PUBLISHED"
 
 
-def _stamp() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
 class CheckFailed(Exception):
     """A batch or a table failed its checks and was not published."""
 
@@ -56,6 +53,12 @@ class Store:
         """An empty store in a new folder under the shared checkpoint dir."""
         return cls(spark, new_folder(spark, label))
 
+    def _next_number(self, folder: str) -> str:
+        """A number above all others in ``folder``, with a random id."""
+        names = (n.split("-") for n in self.fs.list_names(folder))
+        latest = max((int(n[1]) for n in names if n[0] in ("b", "t", "v")), default=0)
+        return f"{latest + 1:020d}-{uuid.uuid4().hex[:8]}"
+
     # -- append-only raw tables ---------------------------------------------
     def raw_dir(self, table: str) -> str:
         return f"{self.root}/raw/{table}"
@@ -65,14 +68,14 @@ class Store:
         self.fs.mkdirs(self.raw_dir(table))
 
     def new_batch_path(self, table: str, tag: str | None = None) -> str:
-        name = f"b-{_stamp()}" + (f"-{tag}" if tag else "")
+        name = f"b-{self._next_number(self.raw_dir(table))}" + (f"-{tag}" if tag else "")
         path = f"{self.raw_dir(table)}/{name}"
         self._made_here.add(path)
         return path
 
     def has_batch(self, table: str, tag: str) -> bool:
         """Whether a published, live batch carries exactly ``tag``."""
-        # Names are b-<time>-<id>-<tag>; only the tag may hold further dashes.
+        # Names are b-<number>-<id>-<tag>; only the tag may hold further dashes.
         names = (p.rsplit("/", 1)[-1].split("-", 3) for p in self._live_batches(table))
         return any(parts[3:] == [tag] for parts in names)
 
@@ -96,7 +99,7 @@ class Store:
     def truncate(self, table: str) -> None:
         """Empty a raw table: batches published before now stop counting."""
         self.declare(table)
-        self.fs.touch(f"{self.raw_dir(table)}/t-{_stamp()}")
+        self.fs.touch(f"{self.raw_dir(table)}/t-{self._next_number(self.raw_dir(table))}")
 
     # -- publishing ---------------------------------------------------------
     def publish(self, path: str) -> None:
@@ -149,7 +152,8 @@ class Store:
     ) -> tuple[DataFrame, int]:
         """``replace``, also returning the number of rows written, which is
         observed during the write rather than counted afterwards."""
-        path = f"{self.table_dir(layer, table)}/v-{_stamp()}"
+        folder = self.table_dir(layer, table)
+        path = f"{folder}/v-{self._next_number(folder)}"
         self._made_here.add(path)
         seen = Observation(f"rows_{table}_{uuid.uuid4().hex[:8]}")
         try:

@@ -3,11 +3,13 @@
 New order data arrives in batches of orders, lines, payments and reviews.
 A merge
 
-1. appends to the raw tables only the rows whose key is not stored yet, so a
-   batch merged twice adds nothing the second time; a child row whose order
-   has not arrived is kept and takes effect once the order exists;
-2. finds the purchase months of every order the batch names, and rebuilds
-   the fact rows of exactly those months from the raw tables;
+1. appends to the raw tables the rows that are new or differ from the stored
+   row of their key, so a batch merged twice adds nothing the second time. Of a
+   key's rows the one received last counts: an order sent as shipped and again
+   as delivered is delivered. A child row whose order has not arrived is kept
+   and takes effect once the order exists;
+2. finds the purchase months of every order the batch names, earlier versions
+   included, and rebuilds the fact rows of exactly those months;
 3. overwrites only those months' partitions of ``fact_orders`` and of
    ``fact_daily_orders`` (dynamic partition overwrite), leaving every other
    month's files untouched;
@@ -32,7 +34,6 @@ from marketfold import schemas as K
 from marketfold.functions.typing import typed
 from marketfold.operators import marts as M
 from marketfold.operators import staging as S
-from marketfold.operators.quality import stored_matches
 from marketfold.plans.raw_load import read_table
 from marketfold.plans.store import Store
 
@@ -69,26 +70,40 @@ class OrderMartUpdater:
     def read_fact_orders(self) -> DataFrame:
         if not self._has("fact_orders"):
             return self.spark.createDataFrame([], _fact_orders_schema(self.spark))
-        return self.spark.read.parquet(self.path("fact_orders")).select(*M.FACT_ORDERS_COLUMNS)
+        return self.spark.read.parquet(self.path("fact_orders")).where("order_id is not null").select(*M.FACT_ORDERS_COLUMNS)
 
     def read_fact_daily_orders(self) -> DataFrame:
         if not self._has("fact_daily_orders"):
             return M.fact_daily_orders(self.read_fact_orders())
         cols = M.fact_daily_orders(self.read_fact_orders()).columns
-        return self.spark.read.parquet(self.path("fact_daily_orders")).select(*cols)
+        return self.spark.read.parquet(self.path("fact_daily_orders")).where("order_date is not null").select(*cols)
 
     def read_dim_date(self) -> DataFrame:
         if self.store.has_table("mart", "dim_date"):
             return self.store.read("mart", "dim_date")
         return M.dim_date(self.read_fact_daily_orders())
 
+    def latest(self, table: str, keys: DataFrame) -> DataFrame:
+        """Per key the row received last, among rows that match ``keys``."""
+        spec = K.spec(table)
+        others = [c for c in spec.column_names if c not in spec.key]
+        batch = F.regexp_extract(F.input_file_name(), r"/b-(\d+)-", 1)
+        return (
+            read_table(self.store, table)
+            .withColumn("_batch", batch)
+            .join(keys.distinct(), keys.columns, "left_semi")
+            .groupBy(*spec.key)
+            .agg(F.max_by(F.struct(*others), "_batch").alias("_row"))
+            .select(*spec.key, "_row.*")
+            .select(*spec.column_names)
+        )
+
     # -- merging -------------------------------------------------------------
     def _append_new_rows(self, table: str, rows: DataFrame) -> int:
         spec = K.spec(table)
         keys = list(spec.key)
         batch = typed(rows, spec).dropDuplicates(keys)
-        known = stored_matches(read_table(self.store, table), batch.select(*keys), keys)
-        fresh = batch.join(known, keys, "left_anti")
+        fresh = batch.subtract(self.latest(table, batch.select(*keys)))
         path = self.store.new_batch_path(table)
         fresh.write.parquet(path)
         written = self.spark.read.schema(spec.spark_schema()).parquet(path)
@@ -109,31 +124,34 @@ class OrderMartUpdater:
         if named is None:
             return MergeReport(counts, 0)
 
-        orders = read_table(self.store, "orders")
-        stg_orders = S.stg_orders(orders)
-        stg_orders = stg_orders.withColumn(MONTH, _month(F.col("order_date")))
-        months = stg_orders.join(named.distinct(), "order_id", "left_semi").select(MONTH).distinct()
+        received = S.stg_orders(read_table(self.store, "orders")).select("order_id", _month(F.col("order_date")).alias(MONTH))
+        months = received.join(named.distinct(), "order_id", "left_semi").select(MONTH).distinct()
         months = F.broadcast(months)  # one row per calendar month: bounded by the date range
-        day_orders = stg_orders.join(months, MONTH, "left_semi").drop(MONTH)
-        ids = day_orders.select("order_id")
+        candidates = received.join(months, MONTH, "left_semi").select("order_id")
+        current = S.stg_orders(self.latest("orders", candidates)).withColumn(MONTH, _month(F.col("order_date")))
+        month_orders = current.join(months, MONTH, "left_semi").drop(MONTH)
+        ids = month_orders.select("order_id")
         fact = M.fact_orders(
-            day_orders,
-            S.stg_items(read_table(self.store, "items").join(ids, "order_id", "left_semi")),
-            S.stg_payments(read_table(self.store, "payments").join(ids, "order_id", "left_semi")),
-            S.stg_reviews(read_table(self.store, "reviews").join(ids, "order_id", "left_semi")),
+            month_orders,
+            S.stg_items(self.latest("items", ids)),
+            S.stg_payments(self.latest("payments", ids)),
+            S.stg_reviews(self.latest("reviews", ids)),
         )
         staged = f"{self.store.root}/_staging/fact-{_tag()}"
         fact.withColumn(MONTH, _month(F.col("order_date"))).write.parquet(staged)
         fact = self.spark.read.parquet(staged)
-        n_dates = fact.select(MONTH).distinct().count()
-        self._overwrite_dates("fact_orders", fact)
-        daily = M.fact_daily_orders(fact.drop(MONTH))
-        self._overwrite_dates("fact_daily_orders", daily.withColumn(MONTH, _month(F.col("order_date"))))
+        filled = fact.select(MONTH).distinct()
+        n_dates = filled.count()
+        # A month whose last order moved away is overwritten with one row without a key.
+        emptied = months.join(filled, MONTH, "left_anti")
+        daily = M.fact_daily_orders(fact.drop(MONTH)).withColumn(MONTH, _month(F.col("order_date")))
+        self._overwrite_months("fact_orders", fact.unionByName(emptied, allowMissingColumns=True))
+        self._overwrite_months("fact_daily_orders", daily.unionByName(emptied, allowMissingColumns=True))
         self._widen_calendar()
         self.store.fs.delete_own(staged)
         return MergeReport(counts, n_dates)
 
-    def _overwrite_dates(self, table: str, rows: DataFrame) -> None:
+    def _overwrite_months(self, table: str, rows: DataFrame) -> None:
         (
             rows.repartition(MONTH)
             .write.mode("overwrite")

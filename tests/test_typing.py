@@ -37,6 +37,12 @@ def test_money_rounds_half_away_from_zero(spark):
     assert [g[2] for g in got] == [False, False, False, True, False]
 
 
+def test_numbers_are_read_in_plain_notation_and_rounded_once(spark):
+    got = _typed(spark, ["123d", "12f", "0x10p0", " 7 ", "1.2E3"], "string", K.INT)
+    assert [g[0] for g in got] == [None, None, None, 7, 1200]
+    assert _typed(spark, ["0.00499999999999"], "string", K.MONEY)[0][0] == Decimal("0.00")
+
+
 def test_state_codes(spark):
     got = _typed(spark, ["SP", "sp", "S", "SP ", "SPX", " S"], "string", K.CHAR2)
     assert [g[0] for g in got] == ["SP", "sp", "S ", "SP", None, " S"]

@@ -44,3 +44,23 @@ def test_children_wait_for_their_order(spark, sf0001):
     assert updater.read_fact_orders().count() == 0
     updater.merge({"orders": files["orders"], "reviews": files["reviews"]})
     _same(updater.read_fact_orders(), jobs.fact_orders_frame(spark, sf0001))
+
+
+def test_the_row_received_last_counts(spark, sf0001):
+    # Made up for the test: two orders, then one again with another status and month.
+    orders = read_source(spark, sf0001, "shop_orders").limit(1)
+    when = "order_purchase_timestamp"
+
+    def order(name, status, day):
+        return orders.withColumns(
+            {"order_id": F.lit(name), "order_status": F.lit(status), when: F.lit(f"{day} 10:00:00").cast("timestamp_ntz")}
+        )
+
+    updater = OrderMartUpdater(Store.fresh(spark, "upsert-again"))
+    updater.merge({"orders": order("a", "shipped", "2021-01-05").union(order("b", "shipped", "2021-03-05"))})
+    again = {"orders": order("a", "delivered", "2021-02-05")}
+    assert updater.merge(again).n_new_rows == {"orders": 1}
+    assert updater.merge(again).n_new_rows == {"orders": 0}
+    got = {(r.order_id, r.order_status, str(r.order_date)) for r in updater.read_fact_orders().collect()}
+    assert got == {("a", "delivered", "2021-02-05"), ("b", "shipped", "2021-03-05")}
+    assert {str(r.order_date) for r in updater.read_fact_daily_orders().collect()} == {"2021-02-05", "2021-03-05"}
