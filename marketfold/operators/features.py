@@ -5,7 +5,7 @@ roll-ups, enriched order lines and the daily forecasting targets.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -394,6 +394,87 @@ def geo_points_outside_country(geolocation: DataFrame) -> DataFrame:
     )
 
 
+EARTH_RADIUS_KM = 6371
+OUTLIER_KM = 100
+#: Parts of a degree within which the median's own values are compared.
+MEDIAN_BINS_PER_DEGREE = 1000
+
+
+def _medians(points: DataFrame) -> DataFrame:
+    """Exact medians of ``lat`` and ``lng`` per ``zip_prefix``.
+
+    Equal values are counted before anything is sorted. A running count over
+    bins, whose number is bounded, finds the one or two bins that hold the middle
+    ranks, and only their values are ranked, so a hot ZIP prefix is no hot task.
+    """
+    axes = F.explode(F.create_map(F.lit("lat"), F.col("lat"), F.lit("lng"), F.col("lng"))).alias("axis", "value")
+    counts = (
+        points.select("zip_prefix", axes)
+        .groupBy("zip_prefix", "axis", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("bin", F.floor(F.col("value") * MEDIAN_BINS_PER_DEGREE))
+    )
+    group = Window.partitionBy("zip_prefix", "axis")
+    total = F.sum("n").over(group)
+    middle = (
+        counts.groupBy("zip_prefix", "axis", "bin")
+        .agg(F.sum("n").alias("n"))
+        .select(
+            "zip_prefix",
+            "axis",
+            "bin",
+            (F.sum("n").over(group.orderBy("bin")) - F.col("n")).alias("before"),
+            F.col("n").alias("in_bin"),
+            F.floor((total + 1) / 2).alias("low"),
+            (F.floor(total / 2) + 1).alias("high"),
+        )
+        .where("before < high and before + in_bin >= low")
+    )
+    c, m = counts.alias("c"), middle.alias("m")
+    same = F.col("c.zip_prefix").eqNullSafe(F.col("m.zip_prefix"))
+    same = same & (F.col("c.axis") == F.col("m.axis")) & (F.col("c.bin") == F.col("m.bin"))
+    within = Window.partitionBy("zip_prefix", "axis", "bin").orderBy("value")
+    ranked = c.join(m, same).select("c.*", "before", "low", "high").withColumn("rank", F.col("before") + F.sum("n").over(within))
+
+    def median(axis: str):
+        low, high = (
+            F.min(F.when((F.col("axis") == axis) & (F.col("rank") >= F.col(end)), F.col("value"))) for end in ("low", "high")
+        )
+        return ((low + high) / 2).alias(f"{axis}_median")
+
+    return ranked.groupBy("zip_prefix").agg(median("lat"), median("lng"))
+
+
+def geo_outliers(geolocation: DataFrame) -> DataFrame:
+    """Per ZIP prefix: its points, their median coordinate, the points more than
+    ``OUTLIER_KM`` away from it and the greatest distance. Points without a
+    usable coordinate are only counted."""
+    usable = F.col("geolocation_lat").isNotNull() & F.col("geolocation_lng").isNotNull()
+    points = geolocation.select(
+        F.col("geolocation_zip_code_prefix").alias("zip_prefix"),
+        F.when(usable, F.col("geolocation_lat")).alias("lat"),
+        F.when(usable, F.col("geolocation_lng")).alias("lng"),
+    )
+    p, m = points.alias("p"), _medians(points.where("lat is not null")).alias("m")
+    lat, lat_median = F.radians("lat"), F.radians("lat_median")
+    half = F.pow(F.sin((lat - lat_median) / 2), 2) + F.cos(lat) * F.cos(lat_median) * F.pow(
+        F.sin(F.radians(F.col("lng") - F.col("lng_median")) / 2), 2
+    )
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    return (
+        p.join(m, F.col("p.zip_prefix").eqNullSafe(F.col("m.zip_prefix")), "left")
+        .select("p.zip_prefix", "lat_median", "lng_median", F.when(F.col("lat").isNotNull(), distance).alias("km"))
+        .groupBy("zip_prefix")
+        .agg(
+            F.count(F.lit(1)).alias("n_points"),
+            F.max("lat_median").alias("lat_median"),
+            F.max("lng_median").alias("lng_median"),
+            F.count_if(F.col("km") > OUTLIER_KM).alias("n_outliers"),
+            F.max("km").alias("max_distance_km"),
+        )
+    )
+
+
 # -- daily series ---------------------------------------------------------------------
 def daily_targets(fact_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Per day: delivered orders and the total paid for them (all payment

@@ -62,26 +62,28 @@ def approx_profile_columns(files: dict[str, DataFrame], rsd: float = APPROX_DIST
     Each row is unpivoted into (column, 64-bit hash of the value) pairs and
     one grouped aggregation per file gives every column's row count,
     non-NULL count and sketch: one fixed-size sketch per column, merged
-    map-side before the shuffle, whatever the number of rows."""
+    map-side before the shuffle, whatever the number of rows. One pair per
+    column that counts as no row makes the columns of an empty file appear."""
     frames = []
     for name, df in files.items():
-        pairs = df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(i).alias("position"),
-                            F.lit(c).alias("column_name"),
-                            F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-                            F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"),
-                        )
-                        for i, c in enumerate(df.columns)
-                    ]
+
+        def pairs(rows: DataFrame, hash_of, n: int, df=df) -> DataFrame:
+            entries = [
+                F.struct(
+                    F.lit(i).alias("position"),
+                    F.lit(c).alias("column_name"),
+                    F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+                    hash_of(c).alias("h"),
+                    F.lit(n).alias("n"),
                 )
-            ).alias("p")
-        ).select("p.*")
-        stats = pairs.groupBy("position", "column_name", "data_type").agg(
-            F.count(F.lit(1)).alias("n_rows"),
+                for i, c in enumerate(df.columns)
+            ]
+            return rows.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+
+        seen = pairs(df, lambda c: F.when(F.col(c).isNotNull(), F.xxhash64(c)), 1)
+        listed = pairs(df.sparkSession.range(1), lambda c: F.lit(None).cast("long"), 0)
+        stats = seen.union(listed).groupBy("position", "column_name", "data_type").agg(
+            F.sum("n").alias("n_rows"),
             F.count("h").alias("_nn"),
             F.approx_count_distinct("h", rsd).alias("n_distinct_approx"),
         )

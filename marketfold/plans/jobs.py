@@ -507,6 +507,11 @@ def geo_points_outside_country(spark: SparkSession, source_dir: str) -> DataFram
     return X.geo_points_outside_country(typed_table(spark, source_dir, "geolocation"))
 
 
+def geo_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Geolocation points far from the median coordinate of their ZIP prefix."""
+    return X.geo_outliers(typed_table(spark, source_dir, "geolocation"))
+
+
 def daily_targets_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.daily_targets(fact_orders_frame(spark, source_dir), staged(spark, source_dir, "stg_payments"))
 
