@@ -125,11 +125,10 @@ class OrderMartUpdater:
             return MergeReport(counts, 0)
 
         received = S.stg_orders(read_table(self.store, "orders")).select("order_id", _month(F.col("order_date")).alias(MONTH))
-        months = received.join(named.distinct(), "order_id", "left_semi").select(MONTH).distinct()
-        months = F.broadcast(months)  # one row per calendar month: bounded by the date range
-        candidates = received.join(months, MONTH, "left_semi").select("order_id")
+        months = _months_of(received.join(named.distinct(), "order_id", "left_semi"))
+        candidates = received.where(F.col(MONTH).isin(months)).select("order_id")
         current = S.stg_orders(self.latest("orders", candidates)).withColumn(MONTH, _month(F.col("order_date")))
-        month_orders = current.join(months, MONTH, "left_semi").drop(MONTH)
+        month_orders = current.where(F.col(MONTH).isin(months)).drop(MONTH)
         ids = month_orders.select("order_id")
         fact = M.fact_orders(
             month_orders,
@@ -140,13 +139,17 @@ class OrderMartUpdater:
         staged = f"{self.store.root}/_staging/fact-{_tag()}"
         fact.withColumn(MONTH, _month(F.col("order_date"))).write.parquet(staged)
         fact = self.spark.read.parquet(staged)
-        filled = fact.select(MONTH).distinct()
-        n_dates = filled.count()
-        # A month whose last order moved away is overwritten with one row without a key.
-        emptied = months.join(filled, MONTH, "left_anti")
+        filled = _months_of(fact)
+        n_dates = len(filled)
         daily = M.fact_daily_orders(fact.drop(MONTH)).withColumn(MONTH, _month(F.col("order_date")))
-        self._overwrite_months("fact_orders", fact.unionByName(emptied, allowMissingColumns=True))
-        self._overwrite_months("fact_daily_orders", daily.unionByName(emptied, allowMissingColumns=True))
+        emptied = [(month,) for month in months if month not in filled]
+        if emptied:
+            # A month whose last order moved away is overwritten with one row without a key.
+            blank = self.spark.createDataFrame(emptied, f"{MONTH} string")
+            fact = fact.unionByName(blank, allowMissingColumns=True)
+            daily = daily.unionByName(blank, allowMissingColumns=True)
+        self._overwrite_months("fact_orders", fact)
+        self._overwrite_months("fact_daily_orders", daily)
         self._widen_calendar()
         self.store.fs.delete_own(staged)
         return MergeReport(counts, n_dates)
@@ -171,6 +174,11 @@ class OrderMartUpdater:
         self.store.replace("mart", "dim_date", M.calendar_between(F.col("lo"), F.col("hi"), bounds))
 
 
+def _months_of(rows: DataFrame) -> list[str]:
+    """The calendar months in ``rows``: as many as the date range has."""
+    return [r[0] for r in rows.select(MONTH).where(F.col(MONTH).isNotNull()).distinct().collect()]
+
+
 def _tag() -> str:
     return uuid.uuid4().hex[:12]
 
