@@ -25,6 +25,8 @@ SHINGLE_BYTES = 8
 BANDING = Banding(bands=10, rows=4, percent=80)
 #: Text bytes whose bucket keys meet in one task, on average.
 PART_BYTES = 8 << 20
+#: Size of the bitmap that picks the lines to compare (8 MB), and of Spark's bitmap pages.
+FILTER_BITS, PAGE_BITS = 1 << 26, 1 << 15
 
 
 class Lines:
@@ -44,20 +46,30 @@ class Lines:
         self.keys = words.hash_ranges(data, self.starts[self.filled], self.ends[self.filled])
 
     def shingles(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Shingles of the chosen filled lines, repeats included, and their
-        bounds. A line shorter than a shingle is one, padded with zeros."""
-        data = np.concatenate([self.block.data, np.zeros(SHINGLE_BYTES, dtype=np.uint8)])
-        starts, ends = self.starts[self.filled[chosen]], self.ends[self.filled[chosen]]
-        counts = np.maximum(ends - starts - SHINGLE_BYTES + 1, 1)
-        bounds = np.concatenate(([0], np.cumsum(counts)))
-        at = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
-        values = np.zeros(len(at), dtype=np.uint64)
-        for i in range(SHINGLE_BYTES):
-            values |= data[at + i].astype(np.uint64) << np.uint64(8 * i)
-        short = np.flatnonzero(ends - starts < SHINGLE_BYTES)
-        spare = (8 * (SHINGLE_BYTES - (ends - starts)[short])).astype(np.uint64)
-        values[bounds[short]] &= np.uint64(2**64 - 1) >> spare
-        return values, bounds
+        """Shingles of the chosen filled lines, as ``shingles`` gives them."""
+        return shingles(self.block.data, self.starts[self.filled[chosen]], self.ends[self.filled[chosen]])
+
+
+def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of some byte ranges, repeats included, and their bounds. A range
+    shorter than a shingle is one, padded with zeros."""
+    data = np.concatenate([data, np.zeros(SHINGLE_BYTES, dtype=np.uint8)])
+    # Every run of eight bytes, read in place as one number.
+    runs = np.ndarray(len(data) - SHINGLE_BYTES + 1, dtype="<u8", buffer=data, strides=(1,))
+    counts = np.maximum(ends - starts - SHINGLE_BYTES + 1, 1)
+    bounds = np.concatenate(([0], np.cumsum(counts)))
+    values = runs[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)]
+    short = np.flatnonzero(ends - starts < SHINGLE_BYTES)
+    spare = (8 * (SHINGLE_BYTES - (ends - starts)[short])).astype(np.uint64)
+    values[bounds[short]] &= np.uint64(2**64 - 1) >> spare
+    return values, bounds
+
+
+def line_sets(column: pa.Array) -> list[np.ndarray]:
+    """The sorted distinct shingles of each line of a column of lower-case lines."""
+    block = words.whole_block(column)
+    values, bounds = shingles(block.data, block.offsets[:-1], block.offsets[1:])
+    return [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def _binary(keys: np.ndarray) -> pa.Array:
@@ -123,18 +135,41 @@ def _shared(group: pa.Table) -> pa.Table:
     )
 
 
-def _line_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in words.text_blocks(batch["text"]):
-            lines = Lines(block)
-            wanted = batch["wanted"].slice(block.first_row, block.n_texts).flatten()
-            wanted = np.frombuffer(b"".join(wanted.to_pylist()), dtype=">u8").astype(np.uint64)
-            keys, first = np.unique(lines.keys, return_index=True)
-            chosen = np.isin(keys, wanted)
-            values, bounds = lines.shingles(first[chosen])
-            sets = [np.unique(values[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            items = pa.array(sets, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([_binary(keys[chosen]), items], ["set_key", "items"])
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits, one set per ``set_key`` by its last
+    bits. It is of one size for any number of keys; more keys let more lines pass."""
+    last = F.conv(F.hex(F.substring("set_key", 5, 4)), 16, 10).cast("long") % FILTER_BITS + 1
+    pages = (
+        keys.select(last.alias("bit"))
+        .groupBy(F.bitmap_bucket_number("bit").alias("page"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    )
+    bitmap = np.zeros((FILTER_BITS // PAGE_BITS, PAGE_BITS // 8), dtype=np.uint8)
+    for row in pages.toLocalIterator():
+        bitmap[row.page - 1] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bitmap.ravel()
+
+
+def _lines_with_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``(set_key, items)``: the lower-case text of every line in ``keys``, once,
+    and of some lines besides. Only these lines are shuffled, not whole texts."""
+    bitmap = texts.sparkSession.sparkContext.broadcast(_key_filter(keys))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in words.text_blocks(batch["text"]):
+                lines = Lines(block)
+                found, first = np.unique(lines.keys, return_index=True)
+                bit = (found % np.uint64(FILTER_BITS)).astype(np.int64)
+                chosen = (bitmap.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                at = lines.filled[first[chosen]]
+                ranges = zip(lines.starts[at], lines.ends[at], strict=True)
+                spelled = [lines.block.data[a:b].tobytes().decode("utf-8") for a, b in ranges]
+                yield pa.RecordBatch.from_arrays(
+                    [_binary(found[chosen]), pa.array(spelled, pa.string())], ["set_key", "items"]
+                )
+
+    return map_batches(texts, find, "set_key binary, items string").dropDuplicates(["set_key"])
 
 
 def duplicate_lines(docs: DataFrame, banding: Banding = BANDING) -> DataFrame:
@@ -155,11 +190,9 @@ def duplicate_lines(docs: DataFrame, banding: Banding = BANDING) -> DataFrame:
     members = map_groups(sent, ["part"], _shared, "bucket long, set_key binary, n long")
 
     def items_of(keys: DataFrame) -> DataFrame:
-        found = lines.join(keys, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-        wanted = found.groupBy("doc_id").agg(F.collect_list("set_key").alias("wanted"))
-        return map_batches(texts.join(wanted, "doc_id"), _line_items, "set_key binary, items array<long>")
+        return _lines_with_keys(texts, keys)
 
-    groups = similar_groups(members, items_of, banding).withColumnRenamed("id", "set_key")
+    groups = similar_groups(members, items_of, banding, unpack=line_sets).withColumnRenamed("id", "set_key")
     placed = lines.join(groups, "set_key", "left").select(
         "doc_id", "line", F.coalesce("component", "set_key").alias("component")
     )

@@ -2,7 +2,8 @@
 the full sets, components over the links.
 
 The caller supplies the members of shared buckets, ``(bucket, set_key, n)`` with
-the bucket's size, and the sets' items on request. No step lists all pairs of a bucket:
+the bucket's size, and the sets' items on request: as arrays of longs, or in a
+smaller form with a function that unpacks it. No step lists all pairs of a bucket:
 
 1. Each bucket is compared with its hub, the member that shares most buckets.
    A family of copies of one text is linked here, whatever its size.
@@ -24,8 +25,13 @@ from marketfold.llm import setsketch
 from marketfold.llm.components import connected_components
 from marketfold.llm.saved import saved
 from marketfold.llm.tasks import map_batches, map_groups
+from marketfold.llm.words import mix
 
 BLOCK_MEMBERS = 1000
+#: Small blocks are compared together, about so many sets at a time.
+TASK_MEMBERS = 4000
+#: Turns a column of packed sets into each row's sorted distinct items.
+Unpack = Callable[[pa.Array], list[np.ndarray]]
 #: Standard deviations by which an estimate may miss before a pair is dropped.
 MARGIN = 4.5
 
@@ -49,10 +55,12 @@ def similar_groups(
     items_of: Callable[[DataFrame], DataFrame],
     banding: Banding,
     sketches: DataFrame | None = None,
+    unpack: Unpack | None = None,
 ) -> DataFrame:
     """``(id, component)`` for every set that is linked to another one.
 
-    ``items_of`` maps a frame of distinct ``set_key`` to ``(set_key, items)``. With
+    ``items_of`` maps a frame of distinct ``set_key`` to ``(set_key, items)``, where
+    ``items`` is an array of distinct longs or whatever ``unpack`` reads. With
     ``sketches(set_key, size, registers)``, pairs that these rule out are dropped
     before the sets are fetched.
     """
@@ -62,12 +70,12 @@ def similar_groups(
         likely = _likely(saved(likely, "stars"), sketches, banding)
     likely = saved(likely, "likely")
     items = saved(items_of(members.select("set_key").distinct()), "items")
-    links = saved(_confirmed(likely, items, banding), "confirmed")
+    links = saved(_confirmed(likely, items, banding, unpack), "confirmed")
     linked = connected_components(links)
     rest = saved(_unresolved(members, linked), "unresolved")
     if rest.isEmpty():
         return linked
-    more = _compare_blocks(rest, items, banding)
+    more = _compare_blocks(rest, items, banding, unpack or _sorted_lists)
     joined = linked.select(F.col("id").alias("a"), F.col("component").alias("b"))
     return connected_components(joined.union(more))
 
@@ -123,17 +131,41 @@ def _likely(pairs: DataFrame, sketches: DataFrame, banding: Banding) -> DataFram
     return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), keep, "a binary, b binary")
 
 
-def _confirmed(pairs: DataFrame, items: DataFrame, banding: Banding) -> DataFrame:
+def _sorted_lists(column: pa.Array) -> list[np.ndarray]:
+    bounds, values = column.offsets.to_numpy(), column.values.to_numpy()
+    return [np.sort(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _confirmed(pairs: DataFrame, items: DataFrame, banding: Banding, unpack: Unpack | None) -> DataFrame:
     left = items.select(F.col("set_key").alias("a"), F.col("items").alias("a_items"))
     right = items.select(F.col("set_key").alias("b"), F.col("items").alias("b_items"))
-    common = F.size(F.array_intersect("a_items", "b_items"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", common.alias("common"), (F.size("a_items") + F.size("b_items")).alias("total"))
-        .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * banding.percent)
-        .select("a", "b")
-    )
+    both, percent = pairs.join(left, "a").join(right, "b"), banding.percent
+    if unpack is None:
+        common = F.size(F.array_intersect("a_items", "b_items"))
+        return (
+            both.select("a", "b", common.alias("common"), (F.size("a_items") + F.size("b_items")).alias("total"))
+            .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent)
+            .select("a", "b")
+        )
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK_MEMBERS):
+                part = batch.slice(at, BLOCK_MEMBERS)
+                sides = zip(unpack(part["a_items"]), unpack(part["b_items"]), strict=True)
+                yield part.select(["a", "b"]).filter(pa.array([_alike(x, y, percent) for x, y in sides], pa.bool_()))
+
+    return map_batches(both, keep, "a binary, b binary")
+
+
+def _alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets are ``percent`` alike; sizes may rule it out."""
+    if 100 * min(len(left), len(right)) < percent * max(len(left), len(right)):
+        return False
+    merged = np.concatenate([left, right])
+    merged.sort(kind="stable")
+    common = np.count_nonzero(merged[1:] == merged[:-1])
+    return common * 100 >= (len(merged) - common) * percent
 
 
 def _unresolved(members: DataFrame, linked: DataFrame) -> DataFrame:
@@ -155,7 +187,7 @@ def _unresolved(members: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def _compare_blocks(rest: DataFrame, items: DataFrame, banding: Banding) -> DataFrame:
+def _compare_blocks(rest: DataFrame, items: DataFrame, banding: Banding, unpack: Unpack) -> DataFrame:
     """Links across components within buckets, each found in a bounded block."""
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -170,35 +202,45 @@ def _compare_blocks(rest: DataFrame, items: DataFrame, banding: Banding) -> Data
         *columns, F.lit(True).alias("asks"), F.explode(every).alias("x"), F.col("own").alias("y")
     )
     percent = banding.percent
+    copies = rest.agg(F.sum(blocks * (1 + F.col("asks").cast("int")))).first()[0]
+    parts = max(1, round(copies / TASK_MEMBERS))
+    placed = asked.union(asking).select(F.xxhash64("bucket", "x", "y").alias("block"), *columns[1:], "asks")
 
     def links(group: pa.Table) -> pa.Table:
-        return _links_in_block(group, percent)
+        return _links_in_blocks(group, percent, unpack)
+
+    dealt = placed.withColumn("part", F.pmod("block", F.lit(parts)))
+    return map_groups(dealt, ["part"], links, "a binary, b binary").distinct()
+
 
-    return map_groups(asked.union(asking), ["bucket", "x", "y"], links, "a binary, b binary").distinct()
+def _salted_sets(rows: pa.Table, unpack: Unpack) -> list[np.ndarray]:
+    """Each row's items, changed by its block so that only sets of one block meet."""
+    sets = (items.view(np.uint64) for chunk in rows["items"].chunks for items in unpack(chunk))
+    salts = mix(rows["block"].to_numpy().view(np.uint64))
+    return [items ^ salt for items, salt in zip(sets, salts, strict=True)]
 
 
-def _links_in_block(group: pa.Table, percent: int) -> pa.Table:
-    """For each asking set, one confirmed link to every other component."""
+def _links_in_blocks(group: pa.Table, percent: int, unpack: Unpack) -> pa.Table:
+    """For each asking set, one confirmed link to every other component of its block."""
     found: list[tuple[bytes, bytes]] = []
     asks = group["asks"].to_numpy()
     if asks.any() and not asks.all():
-        asked = group.filter(pa.array(~asks))
-        lists = asked["items"].combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        values = lists.flatten().to_numpy()
-        owners = np.repeat(np.arange(len(sizes)), sizes)
+        asked, asking = group.filter(pa.array(~asks)), group.filter(pa.array(asks))
+        sets = _salted_sets(asked, unpack)
+        sizes = np.array([len(x) for x in sets])
+        values, owners = np.concatenate(sets), np.repeat(np.arange(len(sizes)), sizes)
         order = np.argsort(values, kind="stable")
         values, owners = values[order], owners[order]
         keys, parts = asked["set_key"].to_pylist(), asked["component"].to_pylist()
-        for row in group.filter(pa.array(asks)).select(["set_key", "component", "items"]).to_pylist():
-            own = np.sort(np.array(row["items"], dtype=np.int64))
+        names = zip(asking["set_key"].to_pylist(), asking["component"].to_pylist(), strict=True)
+        for own, (key, component) in zip(_salted_sets(asking, unpack), names, strict=True):
             low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
             hits = np.repeat(low - np.concatenate(([0], np.cumsum(high - low)[:-1])), high - low)
             common = np.bincount(owners[hits + np.arange(len(hits))], minlength=len(sizes))
             close = np.flatnonzero(common * 100 >= (sizes + len(own) - common) * percent)
-            reached = {row["component"]}
+            reached = {component}
             for i in close:
                 if parts[i] not in reached:
                     reached.add(parts[i])
-                    found.append((row["set_key"], keys[i]))
+                    found.append((key, keys[i]))
     return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
