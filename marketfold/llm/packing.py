@@ -1,11 +1,14 @@
 """Packing documents into training sequences next to lexically related ones.
 
-Documents are dealt to shards of bounded size. Each shard builds a BM25 inverted
-index over its documents' tokens. Every sequence starts from a seed; the seed's
-rarest tokens query the index, and the best neighbours not used yet fill the
-window in order. The last one is cut where the window ends, and its rest seeds
-the next sequence, so only a shard's end is short; that is split into sequences
-of a power of two, which need no padding.
+Documents are put in the order of their most telling tokens, the commonest of
+them first, and that order is cut into shards of bounded size. Documents that
+share such tokens thus meet in one shard, however many shards there are. Each
+shard builds a BM25 inverted index over its documents' tokens, weighted by how
+rare they are in all documents. Every sequence starts from a seed; the seed's
+tokens query the index, and the best neighbours not used yet fill the window in
+order. The last one is cut where the window ends, and its rest seeds the next
+sequence, so only a shard's end is short; that is split into sequences of a power
+of two, which need no padding.
 """
 
 from __future__ import annotations
@@ -13,25 +16,33 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.llm import words
-from marketfold.llm.tasks import map_batches, map_groups
+from marketfold.llm.saved import saved
+from marketfold.llm.tasks import map_batches
 from marketfold.llm.word_ids import WordIds, gather
 from marketfold.sources.files import read_source
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 4096
-#: Text bytes whose tokens make up one shard, on average.
-SHARD_BYTES = 12 << 20
+#: Tokens of one shard, on average; none has more than twice as many and a part.
+SHARD_TOKENS = 4 << 20
 #: A longer document is dealt to shards in parts of so many tokens.
 PART_TOKENS = 16 * SEQUENCE_TOKENS
-QUERY_TERMS = 24
+#: Tokens that decide a document's place in the order.
+TELLING_TOKENS = 8
+#: A token in more than one of so many documents of a shard is common there.
+COMMON = 4
+#: Ids that fit the two bytes in which tokens are stored.
+ID_RANGE = 1 << 16
 K1, B = 1.2, 0.75
 _MARK = "<|endoftext|>"
 
@@ -89,40 +100,81 @@ class WordTokenizer:
         return [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
+@dataclass
+class TokenStatistics:
+    """In how many documents each token id stands, and their number and mean length."""
+
+    found_in: np.ndarray
+    n_docs: int
+    mean_length: float
+
+    def __post_init__(self):
+        self.rarity = np.log1p((self.n_docs - self.found_in + 0.5) / (self.found_in + 0.5))
+        #: Place of each token id when the commonest comes first.
+        self.rank = np.argsort(np.argsort(-self.found_in, kind="stable")).astype(">u2")
+
+    @classmethod
+    def of(cls, documents: list[np.ndarray]) -> TokenStatistics:
+        found_in = np.zeros(ID_RANGE, dtype=np.int64)
+        for ids in documents:
+            found_in[np.unique(ids)] += 1
+        return cls(found_in, len(documents), sum(map(len, documents)) / max(1, len(documents)))
+
+    def impacts(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """BM25 weight of tokens that stand ``counts`` times in documents of ``lengths``."""
+        size = K1 * (1 - B + B * lengths / self.mean_length)
+        return self.rarity[terms] * counts * (K1 + 1) / (counts + size)
+
+    def telling(self, ids: np.ndarray) -> bytes:
+        """A sort key: ranks of the weightiest tokens that other documents hold too."""
+        terms, counts = np.unique(ids, return_counts=True)
+        shared = self.found_in[terms] > 1
+        terms, counts = terms[shared], counts[shared]
+        best = np.argsort(-self.impacts(terms, counts, len(ids)), kind="stable")[:TELLING_TOKENS]
+        return np.sort(self.rank[terms[best]]).tobytes()
+
+
 class ShardIndex:
-    """BM25 postings over the tokens of a shard's documents."""
+    """BM25 postings over the tokens of a shard's documents. Common
+    tokens have a full row of impacts instead, which is faster to add up."""
 
-    def __init__(self, ids: list[np.ndarray]):
+    def __init__(self, ids: list[np.ndarray], statistics: TokenStatistics):
         n = len(ids)
         lengths = np.array([len(x) for x in ids])
         keys = np.concatenate(ids).astype(np.int64) * n + np.repeat(np.arange(n), lengths)
         keys.sort()
         first = np.flatnonzero(np.diff(keys, prepend=-1))
-        counts = np.diff(first, append=len(keys)).astype(np.float32)
-        terms, self.docs = np.divmod(keys[first], n)
-        self.bounds = np.searchsorted(terms, np.arange(int(terms[-1]) + 2))
-        found_in = np.diff(self.bounds)
-        self.rarity = np.log1p((n - found_in + 0.5) / (found_in + 0.5))
-        size = K1 * (1 - B + B * lengths / lengths.mean())
-        self.impacts = (self.rarity[terms] * counts * (K1 + 1) / (counts + size[self.docs])).astype(np.float32)
-        self.n_docs = n
+        counts = np.diff(first, append=len(keys))
+        terms, docs = np.divmod(keys[first], n)
+        impacts = statistics.impacts(terms, counts, lengths[docs]).astype(np.float32)
+        common = np.bincount(terms, minlength=ID_RANGE) * COMMON > n
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        full = common[terms]
+        self.rows = np.zeros((int(common.sum()), n), dtype=np.float32)
+        self.rows[self.row[terms[full]], docs[full]] = impacts[full]
+        self.docs, self.impacts = docs[~full], impacts[~full]
+        self.bounds = np.searchsorted(terms[~full], np.arange(ID_RANGE + 1))
 
     def neighbours(self, ids: np.ndarray) -> np.ndarray:
-        """BM25 score of every document for the rarest tokens of ``ids``."""
+        """BM25 score of every document for the tokens of ``ids``."""
         terms = np.unique(ids)
-        terms = terms[np.diff(self.bounds)[terms] > 1]
-        terms = terms[np.argsort(-self.rarity[terms], kind="stable")[:QUERY_TERMS]]
-        places = [slice(self.bounds[t], self.bounds[t + 1]) for t in terms]
-        if not places:
-            return np.zeros(self.n_docs)
-        docs = np.concatenate([self.docs[p] for p in places])
-        return np.bincount(docs, np.concatenate([self.impacts[p] for p in places]), self.n_docs)
-
-
-def pack_shard(ids: list[np.ndarray], window: int = SEQUENCE_TOKENS) -> Iterator[tuple[int, int, int, int, int]]:
+        rows = self.row[terms]
+        asked = np.zeros(len(self.rows), dtype=np.float32)
+        asked[rows[rows >= 0]] = 1
+        scores = asked @ self.rows
+        places = [slice(self.bounds[t], self.bounds[t + 1]) for t in terms[rows < 0]]
+        if places:
+            docs = np.concatenate([self.docs[p] for p in places])
+            scores += np.bincount(docs, np.concatenate([self.impacts[p] for p in places]), len(scores))
+        return scores
+
+
+def pack_shard(
+    ids: list[np.ndarray], statistics: TokenStatistics, window: int = SEQUENCE_TOKENS
+) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` that hold every
     token of the shard once."""
-    index = ShardIndex(ids)
+    index = ShardIndex(ids, statistics)
     free = np.ones(len(ids), dtype=bool)
     sequence = offset = seed = 0
     queue: list[int] = []
@@ -181,8 +233,6 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     in the sequence. A null text is an empty document of one token.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, round(n_bytes / SHARD_BYTES))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer(shared.value)
@@ -205,33 +255,94 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 )
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    parts = map_batches(texts, encode, "doc_id long, part_start long, doc_tokens long, ids binary")
-    dealt = parts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "part_start"), F.lit(shards)))
-    return map_groups(
-        dealt,
-        ["shard"],
-        _pack_group,
+    parts = saved(map_batches(texts, encode, "doc_id long, part_start long, doc_tokens long, ids binary"), "tokens")
+    return _pack_parts(parts)
+
+
+def _pack_parts(parts: DataFrame) -> DataFrame:
+    """Pack ``(doc_id, part_start, doc_tokens, ids)``, the ids as unsigned 16-bit
+    little-endian numbers."""
+    n_parts, n_bytes = parts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("ids")), F.lit(0))).first()
+    found_in = np.zeros(ID_RANGE, dtype=np.int64)
+    counted = map_batches(parts.select("ids"), _count_documents, "token int, n long")
+    for row in counted.groupBy("token").agg(F.sum("n").alias("n")).collect():
+        found_in[row.token] = row.n
+    statistics = TokenStatistics(found_in, n_parts, n_bytes / 2 / max(1, n_parts))
+    shared = parts.sparkSession.sparkContext.broadcast(statistics)
+    most_tokens = 2 * SHARD_TOKENS
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [shared.value.telling(ids) for ids in _token_ids(batch["ids"])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())], [*batch.schema.names, "telling"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = TaskContext.get().partitionId() << 32
+        for shard in _shards(batches, most_tokens):
+            packed, n_sequences = _pack_shard_rows(shard, shared.value, sequence)
+            sequence += n_sequences
+            yield from packed.to_batches()
+
+    order = ["telling", "doc_id", "part_start"]
+    placed = map_batches(parts, place, "doc_id long, part_start long, doc_tokens long, ids binary, telling binary")
+    dealt = placed.repartitionByRange(max(1, round(n_bytes / 2 / SHARD_TOKENS)), *order).sortWithinPartitions(*order)
+    return map_batches(
+        dealt.drop("telling"),
+        pack,
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
     )
 
 
-def _pack_group(group: pa.Table) -> pa.Table:
-    group = group.sort_by([("doc_id", "ascending"), ("part_start", "ascending")])
-    ids = [np.frombuffer(x.as_buffer(), dtype="<u2") for x in group["ids"]]
-    pieces = list(pack_shard(ids))
+def _token_ids(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), dtype="<u2") for x in column]
+
+
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of a task each token stands."""
+    found_in = np.zeros(ID_RANGE, dtype=np.int64)
+    for batch in batches:
+        found_in += TokenStatistics.of(_token_ids(batch["ids"])).found_in
+    tokens = np.flatnonzero(found_in)
+    yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int32()), pa.array(found_in[tokens])], ["token", "n"])
+
+
+def _shards(batches: Iterator[pa.RecordBatch], most_tokens: int) -> Iterator[pa.Table]:
+    """Consecutive rows as tables that end once they hold ``most_tokens``."""
+    rows: list[pa.RecordBatch] = []
+    total = 0
+    for batch in batches:
+        ends = total + np.cumsum([len(x.as_buffer()) // 2 for x in batch["ids"]])
+        begin = 0
+        while begin < len(batch):
+            end = min(len(batch), int(np.searchsorted(ends, most_tokens)) + 1)
+            rows.append(batch.slice(begin, end - begin))
+            total = int(ends[end - 1])
+            if total >= most_tokens:
+                yield pa.Table.from_batches(rows)
+                rows, ends, total = [], ends - total, 0
+            begin = end
+    if rows:
+        yield pa.Table.from_batches(rows)
+
+
+def _pack_shard_rows(shard: pa.Table, statistics: TokenStatistics, first_sequence: int) -> tuple[pa.Table, int]:
+    """The pieces of a shard, and the number of its sequences."""
+    ids = _token_ids(shard["ids"])
+    pieces = list(pack_shard(ids, statistics))
     doc, start, length, sequence, offset = np.array(pieces, dtype=np.int64).T
     sums = [zlib.crc32(ids[d][s : s + n].astype("<u4").tobytes()) for d, s, n, _, _ in pieces]
-    return pa.table(
+    packed = pa.table(
         {
-            "doc_id": group["doc_id"].take(pa.array(doc)),
-            "start": group["part_start"].to_numpy()[doc] + start,
+            "doc_id": shard["doc_id"].take(pa.array(doc)).combine_chunks(),
+            "start": shard["part_start"].to_numpy()[doc] + start,
             "length": length,
             "ids_crc32": pa.array(sums, pa.int64()),
-            "doc_tokens": group["doc_tokens"].to_numpy()[doc],
-            "sequence_id": (int(group["shard"][0].as_py()) << 32) + sequence,
+            "doc_tokens": shard["doc_tokens"].to_numpy()[doc],
+            "sequence_id": first_sequence + sequence,
             "offset": offset,
         }
     )
+    return packed, int(sequence.max()) + 1
 
 
 def pack_with_files(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -147,6 +147,23 @@ def test_packing_round_trip(docs, none, texts):
     assert packing.pack_with_files(none).count() == 0
 
 
+def test_related_documents_are_packed_together(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1_000)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    known = sorted(w for w in tokenizer.get_vocab() if w.isascii() and w.isalpha() and w.islower() and len(w) > 5)
+    rng = random.Random(5)
+    rng.shuffle(known)
+    topics = [known[100 + 10 * i : 110 + 10 * i] for i in range(20)]
+    rows = [(i, " ".join(rng.sample(topics[i % 20], 8) + rng.choices(known[:100], k=90))) for i in range(200)]
+    pieces = packing.pack_with_files(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    shards = {(p.doc_id % 20, p.sequence_id >> 32) for p in pieces}
+    assert len({shard for _, shard in shards}) > 10
+    # Ten documents of a topic dealt blindly would lie in eight shards or more.
+    assert len(shards) < 5 * 20
+
+
 def test_benchmark_leaks(spark, docs, none, texts):
     rng = random.Random(9)
     leaked = " ".join(texts[12].split()[70:110])
