@@ -176,7 +176,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.col("text").rlike("[0-9a-z\\x{80}-\\x{10FFFF}]")
     )
     indexes = max(1, -(-usable.count() // INDEX_ITEMS))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # In lower case by the same function as the items, so that a copy has equal words.
+    texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     found = None
     for part in range(indexes):
         chosen = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == part)

@@ -175,6 +175,14 @@ def test_benchmark_leaks(spark, docs, none, texts):
     assert benchmark_leaks.benchmark_leaks(none, items).count() == 0
 
 
+def test_copies_of_accented_items_are_leaks(spark):
+    item = "Où est né Émile Zola, Écrivain À Époque Égale, Élu Être Éternel? Île Élevée Près Étang Éclairé Été"
+    docs = spark.createDataFrame([(1, f"Some words. {item} And more."), (2, item.upper()), (3, "Où est")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "Who wrote this book? Nobody knows it")], "item_id long, text string")
+    found = benchmark_leaks.benchmark_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.question_overlap, r.answer_overlap) for r in found) == [(1, 1, 1, 1), (2, 1, 1, 1)]
+
+
 def test_quality_on_held_out_labels(spark, docs, none, data_dir):
     source = f"{data_dir}/sf0.01"
     scored = quality.document_quality(spark, source).where("held_out")
