@@ -21,8 +21,8 @@ from marketfold.llm.tasks import map_batches, map_groups
 from marketfold.sources.files import read_source
 
 SHINGLE_BYTES = 8
-#: A pair of lines that are 80 % alike shares a bucket in 99.5 of 100 cases.
-BANDING = Banding(bands=10, rows=4, percent=80)
+#: About 3 in 100,000 pairs of lines that are 80 % alike share no bucket.
+BANDING = Banding(bands=20, rows=4, percent=80)
 #: Text bytes whose bucket keys meet in one task, on average.
 PART_BYTES = 8 << 20
 #: Size of the bitmap that picks the lines to compare (8 MB), and of Spark's bitmap pages.

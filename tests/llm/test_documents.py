@@ -108,6 +108,17 @@ def test_duplicate_lines(docs, none, texts):
     assert line_duplicates.duplicate_lines(none).count() == 0
 
 
+def test_lines_barely_alike_enough_are_found(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(3_000):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=80))
+        # One letter changes 8 of 73 shingles: 65 of 81 are shared.
+        rows += [(2 * i, line), (2 * i + 1, f"{line[:40]}-{line[41:]}")]
+    found = line_duplicates.duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert found.where("n_removed = 1 and doc_id % 2 = 1").count() == 3_000
+
+
 def test_license_scan(docs, none):
     rows = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     assert (rows[9].n_base, rows[9].first_word, rows[9].labels, rows[9].score) == (1, 63, "mit", 1.0)
