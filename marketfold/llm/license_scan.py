@@ -21,20 +21,27 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: How sure a phrase alone, or a whole template, makes the labels.
 PHRASE_SCORE, TEMPLATE_SCORE = 0.5, 1.0
 
-_WORD = re.compile(r"<</?optional>>|<<any \d+>>|[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+_WORD = re.compile(r"<</?optional>>|<<any \d+>>|<<version>>|[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+
+
+_NUMBER = re.compile(r"v?\d+")
+VERSION_NUMBERS = 3
 
 
 @dataclass
 class Automaton:
-    """States joined by words, by any word, or by nothing; the last one accepts."""
+    """States joined by words, by any word, by numbers, or by nothing; the last one
+    accepts."""
 
     by_word: list[dict[str, list[int]]] = field(default_factory=lambda: [{}])
     by_any: list[list[int]] = field(default_factory=lambda: [[]])
+    by_number: list[list[int]] = field(default_factory=lambda: [[]])
     free: list[list[int]] = field(default_factory=lambda: [[]])
 
     def _new(self) -> int:
         self.by_word.append({})
         self.by_any.append([])
+        self.by_number.append([])
         self.free.append([])
         return len(self.by_word) - 1
 
@@ -63,6 +70,12 @@ class Automaton:
                     made.by_any[here].append(there)
                     made.free[here].append(steps[-1])
                 at = steps[-1]
+            elif token == "<<version>>":
+                steps = [at] + [made._new() for _ in range(VERSION_NUMBERS)]
+                for here, there in zip(steps[:-1], steps[1:], strict=True):
+                    made.by_number[here].append(there)
+                    made.free[there].append(steps[-1])
+                at = steps[-1]
             else:
                 there = made._new()
                 made.by_word[at].setdefault(token, []).append(there)
@@ -77,7 +90,10 @@ class Automaton:
             if not states or start >= len(tokens):
                 return False
             word = tokens[start]
-            states = self._reach({t for s in states for t in (*self.by_word[s].get(word, ()), *self.by_any[s])})
+            after = {t for s in states for t in (*self.by_word[s].get(word, ()), *self.by_any[s])}
+            if _NUMBER.fullmatch(word):
+                after.update(t for s in states for t in self.by_number[s])
+            states = self._reach(after)
             start += 1
         return True
 

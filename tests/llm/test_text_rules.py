@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pyarrow as pa
 import sentencepiece
@@ -38,6 +39,26 @@ def test_templates_need_their_mandatory_words():
         assert made.accepts(text.split(), 0) == (text in accepts)
 
 
+def test_licences_are_told_apart_to_their_end():
+    mit, bsd = (license_scan.TEMPLATES[label][-1] for label in ("mit", "bsd"))
+    mit, bsd = (re.sub(r"<<any \d+>>", "the authors", re.sub(r"<</?optional>>|<<version>>", "", t)) for t in (mit, bsd))
+    expected = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "Licensed under CC BY-ND 4.0": "cc-by-nd",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "licensed under a Creative Commons Attribution 3.0 Germany License": "cc-by",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        mit: "mit",
+        mit.replace("DEALINGS IN THE", "DEALINGS WITH THE"): "",
+        bsd: "bsd",
+        bsd.replace("POSSIBILITY OF", "RISK OF"): "",
+    }
+    found = license_scan.LicenseScanner().scan(words.whole_block(pa.array(list(expected))))
+    assert [row["labels"] for row in found] == list(expected.values())
+
+
 def test_chunks_join_to_the_whole_encoding():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL_FILE), "rb") as file:
         model = file.read()
