@@ -3,13 +3,15 @@
 The first pass judges each block of text by its stop words, length and links.
 Blocks too short to judge then follow the nearest judged blocks around them.
 Markup that names its own purpose (menus, adverts, forms, comments) is left out
-beforehand, and what a page marks as its article is trusted.
+beforehand, and what a page marks as its article is trusted. A class or id names
+only the layout, not a purpose, if most of the text or the article stands under it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -44,11 +46,16 @@ _LEFT_OUT = frozenset(
 )
 _RAW = "script|style|textarea|title|xmp|noembed|noframes"
 _PURPOSE = re.compile(
-    r"""(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?
+    r"""(?:^|[\s_-])(ad|ads|advert|adverts|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?
     |disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|related
-    |reply|replies|respond|share|sharing|sidebar|skip|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])""",
+    |reply|replies|respond|share|sharing|sidebar|skip|social|sponsor|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])""",
     re.I | re.X,
 )
+#: Share of the running text above which a name is one of layout. Comments may well
+#: be longer than what they comment on.
+LAYOUT_SHARE, LAYOUT_SHARE_COMMENTS = 0.5, 0.9
+_COMMENTS = frozenset("comment comments disqus reply replies respond".split())
+_NONE: frozenset[str] = frozenset()
 _ROLE = frozenset("banner complementary contentinfo dialog form menu menubar navigation search alert".split())
 _MARKUP = re.compile(
     rf"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
@@ -67,43 +74,53 @@ class Block:
     in_article: bool
 
 
-def _unwanted(name: str, rest: str, in_article: bool) -> bool:
+@dataclass
+class Place:
+    """Where text stands: in something left out, in a main (1) or article (2), and the
+    purposes that classes and ids name, around that element and inside of it."""
+
+    left_out: bool = False
+    level: int = 0
+    around: frozenset[str] = _NONE
+    inside: frozenset[str] = _NONE
+
+    def enter(self, name: str, rest: str) -> Place:
+        """The place within an element."""
+        purposes = None if self.left_out else _purposes(name, rest, self.level > 0)
+        if purposes is None:
+            return Place(True, self.level)
+        level = {"main": 1, "article": 2}.get(name, 0)
+        if level > self.level:
+            return Place(False, level, self.around | self.inside)
+        return Place(False, self.level, self.around, self.inside | purposes) if purposes else self
+
+
+def _purposes(name: str, rest: str, in_article: bool) -> frozenset[str] | None:
+    """Purposes that an element's class and id name; None if it is never main text."""
     if name in _LEFT_OUT or (name == "header" and not in_article):
-        return True
+        return None
     if not rest or name in ("html", "body", "article", "main"):
-        return False
+        return _NONE
+    found: list[str] = []
     for key, value in _ATTRIBUTE.findall(rest):
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "role" and value in _ROLE):
-            return True
-        if key in ("class", "id") and _PURPOSE.search(value):
-            return True
-    return False
+            return None
+        if key in ("class", "id"):
+            found += _PURPOSE.findall(value)
+    return frozenset(found)
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's text blocks outside of regions that are never main text."""
-    blocks: list[Block] = []
-    parts: list[str] = []
-    regions: list[tuple[str, bool, bool]] = []  # name, left out, in an article
-    left_out = in_article = in_link = False
-    link_chars = at = 0
-
-    def close() -> None:
-        nonlocal link_chars
-        text = " ".join("".join(parts).split())
-        if text:
-            blocks.append(Block(text, link_chars, in_article))
-        parts.clear()
-        link_chars = 0
+    runs: list[list[tuple[str, int, Place]]] = [[]]  # text, its characters in links, place
+    regions: list[tuple[str, Place]] = []  # name, place around it
+    place, in_link, at = Place(), False, 0
 
     def add(text: str) -> None:
-        nonlocal link_chars
-        if text and not left_out:
+        if text and not place.left_out:
             text = html.unescape(text)
-            parts.append(text)
-            if in_link:
-                link_chars += len(text.strip())
+            runs[-1].append((text, len(text.strip()) if in_link else 0, place))
 
     for match in _MARKUP.finditer(page):
         add(page[at : match.start()])
@@ -115,28 +132,54 @@ def page_blocks(page: str) -> list[Block]:
         if name == "a":
             in_link = opening
         elif name == "br":
-            if not left_out:
-                parts.append(" ")
-        elif name in _BLOCKS or name in _LEFT_OUT:
-            close()
-        if name in _LOOSE and opening and not left_out and _unwanted(name, match["rest"], in_article):
-            regions.append((name, left_out, in_article))
-            left_out = True
+            if not place.left_out:
+                runs[-1].append((" ", 0, place))
+        elif (name in _BLOCKS or name in _LEFT_OUT) and runs[-1]:
+            runs.append([])
+        if name in _LOOSE and opening:
+            within = place.enter(name, match["rest"])
+            if not place.left_out and within is not place:
+                regions.append((name, place))
+                place = within
         elif name in _LOOSE:
-            if not opening and regions and regions[-1][0] == name:
-                _, left_out, in_article = regions.pop()
+            if regions and regions[-1][0] == name:
+                _, place = regions.pop()
         elif opening and not match["rest"].endswith("/") and (name in _BLOCKS or name in _LEFT_OUT or name == "span"):
-            regions.append((name, left_out, in_article))
-            left_out = left_out or _unwanted(name, match["rest"], in_article)
-            in_article = in_article or name in ("article", "main")
+            regions.append((name, place))
+            place = place.enter(name, match["rest"])
         elif not opening:
             for i in range(len(regions) - 1, -1, -1):
                 if regions[i][0] == name:
-                    _, left_out, in_article = regions[i]
+                    _, place = regions[i]
                     del regions[i:]
                     break
     add(page[at:])
-    close()
+    return _without_purposes(runs)
+
+
+def _without_purposes(runs: list[list[tuple[str, int, Place]]]) -> list[Block]:
+    """Blocks of the text that does not stand under the name of another purpose."""
+    running: Counter[str] = Counter()
+    total = top = 0
+    for text, links, place in (part for run in runs for part in run):
+        if chars := len(text.strip()):
+            total += chars - links
+            top = max(top, place.level)
+            for purpose in place.around | place.inside:
+                running[purpose] += chars - links
+    layout = {
+        purpose
+        for purpose, chars in running.items()
+        if chars > total * (LAYOUT_SHARE_COMMENTS if purpose in _COMMENTS else LAYOUT_SHARE)
+    }
+    kept = [[part for part in run if part[2].inside <= layout] for run in runs]
+    # An article under such a name counts unless another one stands outside of them.
+    if any(p.level == top and p.around <= layout and text.strip() for run in kept for text, _, p in run):
+        kept = [[part for part in run if part[2].around <= layout] for run in kept]
+    blocks = []
+    for run in kept:
+        if text := " ".join("".join(part[0] for part in run).split()):
+            blocks.append(Block(text, sum(part[1] for part in run), run[0][2].level > 0))
     return blocks
 
 

@@ -27,6 +27,18 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text.main_text(page) == "\n\n".join([good.strip(), "Yes.", good.strip()])
 
 
+def test_names_of_layout_do_not_hide_the_article():
+    good = "This is the story of a town by the sea and of the people that live in it with their boats."
+    short = f"<article><p>{good}</p></article>"
+    other = f'<div class="related"><article><p>{good[:75]}</p></article></div>'
+    assert main_text.main_text(f'<div class="content no-sidebar">{short}</div>') == good
+    assert main_text.main_text(f'<main><p>Top</p><div class="no-sidebar">{short}</div></main>').endswith(good)
+    assert main_text.main_text(f'<div class="elementor-widget"><p>{good}</p></div>') == good
+    widgets = f'<div class="elementor-widget"><p>{good}</p></div>' * 3
+    assert main_text.main_text(f'{widgets}<div class="share"><p>{good}</p></div>') == "\n\n".join([good] * 3)
+    assert main_text.main_text(short + other) == main_text.main_text(f"<main>{short}{other}</main>") == good
+
+
 def test_null_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>Hi</p>")], "page_id long, url string, html string")
     assert sorted(r.n_chars for r in main_text.extract_main_text(pages).collect()) == [0, 2]
