@@ -32,6 +32,8 @@ STOP_WORDS = frozenset(
 MOST_LINKS = 0.5
 SHORT_CHARS = 70
 STOP_SHARE_GOOD, STOP_SHARE_FAIR = 0.30, 0.10
+#: A page with a smaller share of stop words is in none of these languages.
+STOP_SHARE_KNOWN = 0.05
 
 _BLOCKS = frozenset(
     """address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -183,15 +185,22 @@ def _without_purposes(runs: list[list[tuple[str, int, Place]]]) -> list[Block]:
     return blocks
 
 
-def _judge(block: Block) -> bool | None:
-    """First pass: main text, not main text, or too little to tell."""
+def _stop_share(text: str) -> float:
+    tokens = re.findall(r"[^\W\d_]+", text.lower())
+    return sum(token in STOP_WORDS for token in tokens) / max(1, len(tokens))
+
+
+def _judge(block: Block, known_language: bool) -> bool | None:
+    """First pass: main text, not main text, or too little to tell. In an unknown
+    language, length and links decide alone."""
     if block.link_chars > MOST_LINKS * len(block.text):
         return None if block.in_article else False
-    tokens = re.findall(r"[^\W\d_]+", block.text.lower())
-    share = sum(token in STOP_WORDS for token in tokens) / max(1, len(tokens))
     if len(block.text) < SHORT_CHARS:
         return None
-    if share >= STOP_SHARE_GOOD or block.in_article:
+    if block.in_article or not known_language:
+        return True
+    share = _stop_share(block.text)
+    if share >= STOP_SHARE_GOOD:
         return True
     return None if share >= STOP_SHARE_FAIR else False
 
@@ -206,7 +215,8 @@ def main_text(page: str) -> str:
     blocks = page_blocks(page)
     if any(block.in_article for block in blocks):
         blocks = [block for block in blocks if block.in_article]
-    verdicts = [_judge(block) for block in blocks]
+    known = any(block.in_article for block in blocks) or _stop_share(" ".join(b.text for b in blocks)) >= STOP_SHARE_KNOWN
+    verdicts = [_judge(block, known) for block in blocks]
     decided = [i for i, verdict in enumerate(verdicts) if verdict is not None]
     kept, after = [], 0
     for i, block in enumerate(blocks):

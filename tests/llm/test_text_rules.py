@@ -39,6 +39,16 @@ def test_names_of_layout_do_not_hide_the_article():
     assert main_text.main_text(short + other) == main_text.main_text(f"<main>{short}{other}</main>") == good
 
 
+def test_pages_in_other_languages():
+    links = "".join(f'<li><a href="/{i}">Раздел {i}</a></li>' for i in range(5))
+    for text in (
+        "Это история города у моря и людей, которые живут в нём со своими лодками и каждое утро выходят на лов.",
+        "Jest historia miasta nad morzem oraz ludzi, którzy mieszkają tam ze swoimi łodziami i codziennie łowią ryby.",
+        "这是一个海边小镇的故事，讲述了住在那里的人们和他们的船。" * 4,
+    ):
+        assert main_text.main_text(f"<ul>{links}</ul><p>{text}</p><p>{text}</p>") == f"{text}\n\n{text}"
+
+
 def test_null_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>Hi</p>")], "page_id long, url string, html string")
     assert sorted(r.n_chars for r in main_text.extract_main_text(pages).collect()) == [0, 2]
