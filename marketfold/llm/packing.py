@@ -291,7 +291,10 @@ def _pack_parts(parts: DataFrame) -> DataFrame:
             yield from packed.to_batches()
 
     order = ["telling", "doc_id", "part_start"]
-    placed = map_batches(parts, place, "doc_id long, part_start long, doc_tokens long, ids binary, telling binary")
+    # Written once, as both finding the shards' borders and dealing to them read it.
+    placed = saved(
+        map_batches(parts, place, "doc_id long, part_start long, doc_tokens long, ids binary, telling binary"), "placed"
+    )
     dealt = placed.repartitionByRange(max(1, round(n_bytes / 2 / SHARD_TOKENS)), *order).sortWithinPartitions(*order)
     return map_batches(
         dealt.drop("telling"),
