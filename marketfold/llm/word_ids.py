@@ -13,8 +13,8 @@ import numpy as np
 
 from marketfold.llm.words import TextBlock, Words
 
-_SLOTS = 1 << 20
-_POOL = 1 << 21
+_SLOTS = 1 << 22
+_POOL = 1 << 23
 
 
 class WordIds:
