@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketfold.functions.places import great_circle_km
 from marketfold.operators.joins import ZIP_PREFIX_VALUES, bounded, skew_safe_join
 from marketfold.operators.marts import FACT_ORDERS_SQL, calendar_columns
 from marketfold.operators.staging import STG_REVIEWS_SQL
@@ -394,7 +395,6 @@ def geo_points_outside_country(geolocation: DataFrame) -> DataFrame:
     )
 
 
-EARTH_RADIUS_KM = 6371
 OUTLIER_KM = 100
 #: Parts of a degree within which the median's own values are compared.
 MEDIAN_BINS_PER_DEGREE = 1000
@@ -456,11 +456,7 @@ def geo_outliers(geolocation: DataFrame) -> DataFrame:
         F.when(usable, F.col("geolocation_lng")).alias("lng"),
     )
     p, m = points.alias("p"), _medians(points.where("lat is not null")).alias("m")
-    lat, lat_median = F.radians("lat"), F.radians("lat_median")
-    half = F.pow(F.sin((lat - lat_median) / 2), 2) + F.cos(lat) * F.cos(lat_median) * F.pow(
-        F.sin(F.radians(F.col("lng") - F.col("lng_median")) / 2), 2
-    )
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    distance = great_circle_km(F.col("lat"), F.col("lng"), F.col("lat_median"), F.col("lng_median"))
     return (
         p.join(m, F.col("p.zip_prefix").eqNullSafe(F.col("m.zip_prefix")), "left")
         .select("p.zip_prefix", "lat_median", "lng_median", F.when(F.col("lat").isNotNull(), distance).alias("km"))

@@ -18,12 +18,17 @@ from pyspark.sql import functions as F
 from marketfold import schemas as K
 from marketfold.functions.text import normalize_city as normalize_city_expr
 from marketfold.functions.typing import typed
+from marketfold.operators import baskets as B
+from marketfold.operators import complaints as C
+from marketfold.operators import demand as D
 from marketfold.operators import features as X
 from marketfold.operators import forecast as FC
+from marketfold.operators import late_delivery as LD
 from marketfold.operators import marts as M
 from marketfold.operators import profile as P
 from marketfold.operators import quality as Q
 from marketfold.operators import sentiment as SE
+from marketfold.operators import shipping as SH
 from marketfold.operators import sketches as SK
 from marketfold.operators import staging as S
 from marketfold.plans import layers as L
@@ -502,6 +507,28 @@ def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.category_monthly_sales(order_lines_enriched_frame(spark, source_dir))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance."""
+    return B.products_bought_together(typed_table(spark, source_dir, "items"))
+
+
+def complaint_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words and word pairs of negative reviews per product category."""
+    return C.complaint_terms(
+        review_sentiment_labels(spark, source_dir),
+        typed_table(spark, source_dir, "items"),
+        translate_categories(spark, source_dir),
+    )
+
+
+def shipping_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance, freight, delivery time and lateness from state to state."""
+    return SH.shipping_routes(
+        *[typed_table(spark, source_dir, name) for name in ("items", "orders", "customers", "sellers")],
+        _geo(spark, source_dir),
+    )
+
+
 def geo_points_outside_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """ZIP prefixes with geolocation points outside the country's bounds."""
     return X.geo_points_outside_country(typed_table(spark, source_dir, "geolocation"))
@@ -580,6 +607,21 @@ def forecast_daily_order_count(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def forecast_category_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast of the last four weeks' units per product category."""
+    orders = typed_table(spark, source_dir, "orders")
+    units = D.category_units(typed_table(spark, source_dir, "items"), orders, translate_categories(spark, source_dir))
+    last_day = orders.agg(F.max(F.col("order_purchase_timestamp").cast("date"))).first()[0]
+    return D.forecast_category_demand(units, F.lit(last_day).cast("date"))
+
+
+def predict_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of a late delivery for the orders of the last 180 days."""
+    return LD.predict_late_delivery(
+        *[typed_table(spark, source_dir, name) for name in ("orders", "customers", "items", "sellers")]
+    )
+
+
 def review_sentiment_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sentiment predicted from message text for held-out reviews."""
     labeled = X.review_sentiment_labels(X.dedup_reviews(staged(spark, source_dir, "stg_reviews")))
