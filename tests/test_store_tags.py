@@ -1,6 +1,6 @@
 """Batches are recognised by their exact tag, and builds stop at a bad file."""
 
-import shutil
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,9 +20,11 @@ def test_similar_tags_are_different_batches(spark, monkeypatch):
 def test_build_stops_at_a_rejected_file(spark, sf0001, tmp_path):
     # Made up for the test: one customer row appears twice.
     source = tmp_path / "source"
-    shutil.copytree(sf0001, source)
+    source.mkdir()
+    for name in os.listdir(sf0001):
+        if name != "shop_customers.parquet":
+            os.symlink(os.path.join(sf0001, name), source / name)
     customers = spark.read.parquet(f"{sf0001}/shop_customers.parquet")
-    (source / "shop_customers.parquet").rename(tmp_path / "customers-before.parquet")
     customers.union(customers.orderBy(F.col("customer_id")).limit(1)).write.parquet(f"{source}/shop_customers.parquet")
     with pytest.raises(CheckFailed, match="customers"):
         jobs.build_marts(spark, str(source))
