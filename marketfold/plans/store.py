@@ -76,10 +76,10 @@ class Store:
     def has_batch(self, table: str, tag: str) -> bool:
         """Whether a published, live batch carries exactly ``tag``."""
         # Names are b-<number>-<id>-<tag>; only the tag may hold further dashes.
-        names = (p.rsplit("/", 1)[-1].split("-", 3) for p in self._live_batches(table))
+        names = (p.rsplit("/", 1)[-1].split("-", 3) for p in self.live_batches(table))
         return any(parts[3:] == [tag] for parts in names)
 
-    def _live_batches(self, table: str) -> list[str]:
+    def live_batches(self, table: str) -> list[str]:
         names = self.fs.list_names(self.raw_dir(table))
         cut = max((n[2:] for n in names if n.startswith("t-")), default="")
         out = []
@@ -91,7 +91,7 @@ class Store:
         return out
 
     def read_raw(self, table: str, schema: T.StructType) -> DataFrame:
-        paths = self._live_batches(table)
+        paths = self.live_batches(table)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -12,7 +12,7 @@ from marketfold.plans.store import CheckFailed, Store
 def test_similar_tags_are_different_batches(spark, monkeypatch):
     store = Store.fresh(spark, "tags")
     stored = ["/x/b-00000000000000000001-0a1b2c3d-new-orders-e1"]
-    monkeypatch.setattr(store, "_live_batches", lambda table: stored)
+    monkeypatch.setattr(store, "live_batches", lambda table: stored)
     assert store.has_batch("orders", "new-orders-e1")
     assert not store.has_batch("orders", "orders-e1")
 
