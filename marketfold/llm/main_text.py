@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,10 +52,9 @@ _PURPOSE = re.compile(
     |reply|replies|respond|share|sharing|sidebar|skip|social|sponsor|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])""",
     re.I | re.X,
 )
-#: Share of the running text above which a name is one of layout. Comments may well
-#: be longer than what they comment on.
-LAYOUT_SHARE, LAYOUT_SHARE_COMMENTS = 0.5, 0.9
-_COMMENTS = frozenset("comment comments disqus reply replies respond".split())
+#: Purposes that often stand in the name of a wrapper around everything, as in
+#: "text-widget" or "no-sidebar"; the likeliest first.
+_WRAPPERS = "widget sidebar banner navbar nav menu toolbar modal promo social share sharing skip".split()
 _NONE: frozenset[str] = frozenset()
 _ROLE = frozenset("banner complementary contentinfo dialog form menu menubar navigation search alert".split())
 _MARKUP = re.compile(
@@ -64,6 +62,8 @@ _MARKUP = re.compile(
     |<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
     re.S | re.I | re.X,
 )
+#: The end of a comment, or of an element whose contents are not markup.
+_CLOSED = re.compile(rf"(?:--!?|<!--?|</(?:{_RAW})\s*)>\Z", re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 
@@ -118,15 +118,20 @@ def page_blocks(page: str) -> list[Block]:
     runs: list[list[tuple[str, int, Place]]] = [[]]  # text, its characters in links, place
     regions: list[tuple[str, Place]] = []  # name, place around it
     place, in_link, at = Place(), False, 0
+    around_heading: set[str] = set()
+    # No tag begins after the last ">".
+    marked = page.rfind(">") + 1
 
     def add(text: str) -> None:
         if text and not place.left_out:
             text = html.unescape(text)
             runs[-1].append((text, len(text.strip()) if in_link else 0, place))
 
-    for match in _MARKUP.finditer(page):
+    for match in _MARKUP.finditer(page[:marked]):
         add(page[at : match.start()])
         at = match.end()
+        if at == marked and (match["raw"] or match[0].startswith("<!--")) and not _CLOSED.search(match[0]):
+            at = len(page)  # the rest belongs to a script or comment without an end
         name = (match["name"] or "").lower()
         if not name:
             continue
@@ -138,6 +143,8 @@ def page_blocks(page: str) -> list[Block]:
                 runs[-1].append((" ", 0, place))
         elif (name in _BLOCKS or name in _LEFT_OUT) and runs[-1]:
             runs.append([])
+        if name == "h1" and opening and not place.left_out:
+            around_heading |= place.around | place.inside
         if name in _LOOSE and opening:
             within = place.enter(name, match["rest"])
             if not place.left_out and within is not place:
@@ -156,26 +163,24 @@ def page_blocks(page: str) -> list[Block]:
                     del regions[i:]
                     break
     add(page[at:])
-    return _without_purposes(runs)
-
-
-def _without_purposes(runs: list[list[tuple[str, int, Place]]]) -> list[Block]:
-    """Blocks of the text that does not stand under the name of another purpose."""
-    running: Counter[str] = Counter()
-    total = top = 0
-    for text, links, place in (part for run in runs for part in run):
-        if chars := len(text.strip()):
-            total += chars - links
-            top = max(top, place.level)
-            for purpose in place.around | place.inside:
-                running[purpose] += chars - links
-    layout = {
-        purpose
-        for purpose, chars in running.items()
-        if chars > total * (LAYOUT_SHARE_COMMENTS if purpose in _COMMENTS else LAYOUT_SHARE)
-    }
+    return _without_purposes(runs, frozenset(around_heading))
+
+
+def _without_purposes(runs: list[list[tuple[str, int, Place]]], around_heading: frozenset[str]) -> list[Block]:
+    """Blocks of the text that does not stand under the name of another purpose. A name
+    around the main heading is one of layout. If no running text is left, so is the
+    first name of a wrapper that holds some."""
+    for wrappers in (_NONE, *({name} for name in _WRAPPERS), _WRAPPERS):
+        blocks = _blocks_outside(runs, around_heading.union(wrappers))
+        if any(len(b.text) >= SHORT_CHARS and b.link_chars <= MOST_LINKS * len(b.text) for b in blocks):
+            return blocks
+    return _blocks_outside(runs, around_heading)
+
+
+def _blocks_outside(runs: list[list[tuple[str, int, Place]]], layout: frozenset[str]) -> list[Block]:
     kept = [[part for part in run if part[2].inside <= layout] for run in runs]
     # An article under such a name counts unless another one stands outside of them.
+    top = max((place.level for run in kept for text, _, place in run if text.strip()), default=0)
     if any(p.level == top and p.around <= layout and text.strip() for run in kept for text, _, p in run):
         kept = [[part for part in run if part[2].around <= layout] for run in kept]
     blocks = []

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import pyarrow as pa
 import sentencepiece
@@ -92,3 +93,23 @@ def test_chunks_join_to_the_whole_encoding():
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(120)))
         block = next(words.text_blocks(pa.array([text])))
         assert counter.count(text) == counter.count_block(block)[0] == len(library.encode(text))
+
+
+def test_long_notices_and_comments_are_no_main_text():
+    story = "<p>" + "The story of the town and its people. " * 4 + "</p>"
+    wanted = ("The story of the town and its people. " * 4).strip()
+    notice = "<p>We use cookies and the data that you give us. </p>" * 40
+    thread = "<p>This is what I think of the story and the town. </p>" * 200
+    for name in ("cookie-notice", "comments", "sidebar"):
+        aside = f'<div class="{name}">{notice if "cookie" in name else thread}</div>'
+        assert main_text.main_text(f"<article>{story}{aside}</article>") == wanted
+        assert main_text.main_text(f"<body>{aside}<div>{story}</div></body>") == wanted
+
+
+def test_broken_markup_takes_no_longer():
+    story = "The story of the town and its people. " * 4
+    started = time.process_time()
+    assert main_text.main_text(f"<p>{story}</p>" + "a<b " * 50_000).startswith(story.strip())
+    assert time.process_time() - started < 5
+    assert main_text.main_text(f"<p>{story}</p><script>if (a > b) run(c") == story.strip()
+    assert main_text.main_text(f"<p>{story}</p><!-- old > and never closed") == story.strip()
