@@ -50,9 +50,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``exact_duplicates`` keeps, with all columns."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The rows of ``docs`` that ``exact_duplicates`` keeps, with all columns. Rows are
+    told apart by ``doc_id`` and text: where an id repeats with another text, only its
+    copies go. Rows that repeat both stay together."""
+    dropped = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_id"), "text_sha256")
+    own_hash = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)
+    return docs.join(dropped, (F.col("doc_id") == F.col("_id")) & (own_hash == F.col("text_sha256")), "left_anti")
 
 
 def document_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from marketfold.sources.files import read_source
 N_WEIGHTS = 1 << 18
 #: About so many labelled texts train a model, however many there are.
 TRAINING_ROWS = 20_000
+#: Places that the sample is drawn from, by a hash.
+_POSITIONS = 1 << 53
 #: Each learner sees about so many of them; the learners' weights are averaged.
 ROWS_PER_LEARNER = 5_000
 EPOCHS = 3
@@ -98,19 +100,24 @@ def train_quality_model(examples: DataFrame) -> np.ndarray:
     return weights
 
 
+def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """A score for each text."""
+    scores = []
+    for block in words.text_blocks(texts):
+        indexes, values, bounds = features(block)
+        owner = np.repeat(np.arange(block.n_texts), np.diff(bounds))
+        scores.append(_sigmoid(np.bincount(owner, weights[indexes] * values, block.n_texts) + weights[-1]))
+    return np.concatenate(scores) if scores else np.empty(0)
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``(doc_id, score)`` per row; a null text is scored as an empty one."""
     model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = model.value
         for batch in batches:
-            for block in words.text_blocks(batch["text"]):
-                indexes, values, bounds = features(block)
-                owner = np.repeat(np.arange(block.n_texts), np.diff(bounds))
-                total = np.bincount(owner, w[indexes] * values, block.n_texts) + w[-1]
-                ids = batch["doc_id"].slice(block.first_row, block.n_texts)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(_sigmoid(total))], ["doc_id", "score"])
+            scores = pa.array(_scores(batch["text"], model.value), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], scores], ["doc_id", "score"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), score, "doc_id long, score double")
 
@@ -124,8 +131,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A bounded sample of labelled texts outside the held-out fifth."""
     usable = labels.where(F.col("quality").isNotNull() & ~is_held_out(F.col("doc_id")))
     share = min(1.0, TRAINING_ROWS / max(1, usable.count()))
-    position = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sample = usable.where(position < int(share * 1_000_000)).select("doc_id", F.col("quality").alias("label"))
+    position = F.pmod(F.xxhash64("doc_id"), F.lit(_POSITIONS))
+    sample = usable.where(position < int(share * _POSITIONS)).select("doc_id", F.col("quality").alias("label"))
     # The sample is bounded above, so every task can hold it.
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
 
@@ -144,7 +151,14 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a model learnt from ``labels`` accepts."""
+    """The rows of ``docs`` that a model learnt from ``labels`` accepts, with all
+    columns. Every row is judged by its own text, also where a ``doc_id`` repeats or is
+    null; a null text is judged as an empty one."""
     weights = train_quality_model(saved(labelled_examples(docs, labels), "examples"))
-    rejected = score_quality(docs, weights).where(F.col("score") < ACCEPTED_FROM).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch["text"], model.value) >= ACCEPTED_FROM))
+
+    return map_batches(docs, accept, docs.schema)

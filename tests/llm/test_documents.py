@@ -205,3 +205,16 @@ def test_quality_on_held_out_labels(spark, docs, none, data_dir):
     weights = quality.train_quality_model(none.select("text", F.lit(1).alias("label")))
     assert {r.score for r in quality.score_quality(docs, weights).collect()} == {0.5}
     assert quality.score_quality(none, weights).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    rows = [(5, "same text"), (9, "same text"), (5, "another text that is unique"), (None, "same text")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted((tuple(r) for r in exact_duplicates.drop_exact_duplicates(table).collect()), key=repr)
+    assert left == sorted([(9, "same text"), (5, "another text that is unique"), (None, "same text")], key=repr)
+    good, bad = "the people of the town met and spoke of it " * 5, "zq xv qq zz vx " * 9
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    known = spark.createDataFrame([(i, f"{good if i % 2 else bad}{i}") for i in range(400)], "doc_id long, text string")
+    repeated = known.union(spark.createDataFrame([(7, bad), (8, good)], "doc_id long, text string"))
+    kept = {(r.doc_id, r.text) for r in quality.drop_low_quality(repeated, labels.where("doc_id not in (7, 8)")).collect()}
+    assert {(7, f"{good}7"), (8, good)} <= kept and not {(7, bad), (8, f"{bad}8")} & kept
