@@ -27,11 +27,14 @@ from marketfold.operators import late_delivery as LD
 from marketfold.operators import marts as M
 from marketfold.operators import profile as P
 from marketfold.operators import quality as Q
+from marketfold.operators import received as RC
+from marketfold.operators import seller_history as SY
 from marketfold.operators import sentiment as SE
 from marketfold.operators import shipping as SH
 from marketfold.operators import sketches as SK
 from marketfold.operators import staging as S
 from marketfold.plans import layers as L
+from marketfold.plans import places as PL
 from marketfold.plans import raw_load as R
 from marketfold.plans import refresh as RF
 from marketfold.plans.store import CheckFailed, Store
@@ -529,6 +532,22 @@ def shipping_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def allocate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was paid for each order, split over its lines."""
+    return RC.allocate_payments(staged(spark, source_dir, "stg_items"), staged(spark, source_dir, "stg_payments"))
+
+
+def seller_history_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The record that each order's sellers had when it was placed."""
+    return SY.seller_history_at_purchase(*[typed_table(spark, source_dir, name) for name in ("items", "orders", "reviews")])
+
+
+def correct_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and sellers with the place of their ZIP prefix, as stored."""
+    tables = [typed_table(spark, source_dir, name) for name in ("customers", "sellers", "geolocation")]
+    return PL.store_places(Store.fresh(spark, "places"), *tables)
+
+
 def geo_points_outside_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """ZIP prefixes with geolocation points outside the country's bounds."""
     return X.geo_points_outside_country(typed_table(spark, source_dir, "geolocation"))
