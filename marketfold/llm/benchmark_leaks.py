@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.llm import words
+from marketfold.llm.saved import saved
 from marketfold.llm.tasks import map_batches
 from marketfold.sources.files import read_source
 
@@ -52,6 +53,21 @@ def _grams(text: str) -> np.ndarray:
     return np.unique(words.window_hashes(hashes, max(1, min(OVERLAP_WORDS, len(hashes)))))
 
 
+@dataclass
+class ItemWords:
+    """Counts over all items, for the words of one index: ``found_in`` says how many
+    items hold each of the ``terms``, which are sorted."""
+
+    n_items: int
+    mean_words: float
+    terms: np.ndarray
+    found_in: np.ndarray
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        found_in = self.found_in[np.searchsorted(self.terms, terms)]
+        return np.log1p((self.n_items - found_in + 0.5) / (found_in + 0.5))
+
+
 @dataclass
 class ItemIndex:
     """Postings by word (``bounds`` into ``items`` and ``impacts``), the largest
@@ -69,7 +85,7 @@ class ItemIndex:
     common_weight: float
 
     @classmethod
-    def build(cls, rows: list[tuple[int, str]]) -> ItemIndex:
+    def build(cls, rows: list[tuple[int, str]], known: ItemWords) -> ItemIndex:
         block = words.whole_block(pa.array([text for _, text in rows])).lowered()
         split = words.split_words(block, words.SYMBOLS)
         sizes = np.diff(split.bounds)
@@ -77,8 +93,8 @@ class ItemIndex:
         keys, counts = np.unique(which * len(rows) + split.owners(), return_counts=True)
         term, item = np.divmod(keys, len(rows))
         found_in = np.bincount(term)
-        rarity = np.log1p((len(rows) - found_in + 0.5) / (found_in + 0.5))
-        impact = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[item] / sizes.mean()))
+        length = 1 - B + B * sizes[item] / known.mean_words
+        impact = known.rarity(terms)[term] * counts * (K1 + 1) / (counts + K1 * length)
         whole = np.bincount(item, impact, len(rows))
         # Items alike in weight share a block, which keeps the bounds close.
         order = np.argsort(whole, kind="stable")
@@ -163,6 +179,54 @@ class ItemIndex:
 SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per item and distinct word, with how often it occurs there."""
+    for batch in batches:
+        for block in words.text_blocks(batch["text"]):
+            split = words.split_words(block.lowered(), words.SYMBOLS)
+            part = batch["part"].slice(block.first_row, block.n_texts)
+            for i, (first, last) in enumerate(zip(split.bounds[:-1], split.bounds[1:], strict=True)):
+                terms, counts = np.unique(split.hashes[first:last], return_counts=True)
+                yield pa.RecordBatch.from_pydict(
+                    {"part": pa.array([part[i].as_py()] * len(terms), pa.int64()), "word": terms.view(np.int64), "n": counts}
+                )
+
+
+def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of about ``INDEX_ITEMS`` items each, built one after the other.
+
+    Words are weighted by their counts over all items, so an item's scores do not
+    depend on which others share its index.
+    """
+    # Items and documents are put in lower case by the same function, so that a copy has equal words.
+    usable = items.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where(
+        F.col("text").rlike("[0-9a-z\\x{80}-\\x{10FFFF}]")
+    )
+    n_items = usable.count()
+    if not n_items:
+        return
+    parts = -(-n_items // INDEX_ITEMS)
+    dealt = usable.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    counts = saved(
+        map_batches(dealt.select("part", "text"), _item_words, "part long, word long, n long")
+        .groupBy("word")
+        .agg(F.count("*").alias("found_in"), F.sum("n").alias("n"), F.collect_set("part").alias("parts")),
+        "item-words",
+    )
+    mean_words = (counts.agg(F.sum("n")).first()[0] or 0) / n_items
+    for part in range(parts):
+        # Both lists are as long as one index needs, whatever the number of items.
+        rows = sorted(
+            ((r.item_id, r.text) for r in dealt.where(F.col("part") == part).toLocalIterator()),
+            key=lambda r: (r[0] is None, r),
+        )
+        if rows:
+            own = counts.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "found_in").toArrow()
+            terms = own["word"].to_numpy().view(np.uint64)
+            order = np.argsort(terms)
+            yield ItemIndex.build(rows, ItemWords(n_items, mean_words, terms[order], own["found_in"].to_numpy()[order]))
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Items of ``items(item_id, text)`` that stand in documents.
 
@@ -172,26 +236,15 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     do not count. Null texts and items without words match nothing; without
     items the result is empty.
     """
-    usable = items.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).where(
-        F.col("text").rlike("[0-9a-z\\x{80}-\\x{10FFFF}]")
-    )
-    indexes = max(1, -(-usable.count() // INDEX_ITEMS))
-    # In lower case by the same function as the items, so that a copy has equal words.
     texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
-    found = None
-    for part in range(indexes):
-        chosen = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == part)
-        # About INDEX_ITEMS items at a time, whatever their number.
-        rows = sorted(((r.item_id, r.text) for r in chosen.toLocalIterator()), key=lambda r: (r[0] is None, r))
-        leaks = _leaks_of(texts, rows)
-        found = leaks if found is None else found.union(leaks)
+    found = docs.sparkSession.createDataFrame([], SCHEMA)
+    for index in item_indexes(items):
+        found = found.union(_leaks_of(texts, index))
     return found
 
 
-def _leaks_of(texts: DataFrame, rows: list[tuple[int, str]]) -> DataFrame:
-    if not rows:
-        return texts.sparkSession.createDataFrame([], SCHEMA)
-    shared = texts.sparkSession.sparkContext.broadcast(ItemIndex.build(rows))
+def _leaks_of(texts: DataFrame, index: ItemIndex) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
@@ -209,8 +262,25 @@ def _leaks_of(texts: DataFrame, rows: list[tuple[int, str]]) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no item stands, with all columns."""
-    return docs.join(benchmark_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The rows of ``docs`` in which no item stands, with all columns. Every row is judged
+    by its own text, also where a ``doc_id`` repeats or is null; null texts stay."""
+    rows = docs.select(F.struct("*").alias("row"), F.lower("text").alias("text"))
+    for index in item_indexes(items):
+        rows = _without_leaks(rows, index)
+    return rows.select("row.*")
+
+
+def _without_leaks(rows: DataFrame, index: ItemIndex) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(index)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(len(batch), dtype=bool)
+            for block in words.text_blocks(batch["text"]):
+                clean[[block.first_row + text for text, *_ in shared.value.leaks(block)]] = False
+            yield batch.filter(pa.array(clean))
+
+    return map_batches(rows, keep, rows.schema)
 
 
 def document_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketfold.llm import setsketch, words
@@ -56,6 +56,11 @@ def sketch_sets(sets: list[np.ndarray], n_registers: int) -> list[bytes | None]:
     return [next(rows).tobytes() if len(s) else None for s in sets]
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text, where an id repeats or is missing."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def near_duplicates(docs: DataFrame, banding: Banding = BANDING_85) -> DataFrame:
     """Link documents whose shingle sets are similar, and name each group.
 
@@ -63,8 +68,13 @@ def near_duplicates(docs: DataFrame, banding: Banding = BANDING_85) -> DataFrame
     (the smallest ``doc_id`` reachable over links) and ``kept``, true for the
     document with that id. Case of A-Z does not count. Texts that are null or
     hold no words are linked with nothing. A row without a ``doc_id`` takes part
-    in links and always stays; rows that repeat an id share its decision.
+    in links and always stays; where an id repeats, each row is judged by its own text.
     """
+    return _placed_rows(docs, banding).drop("row_key")
+
+
+def _placed_rows(docs: DataFrame, banding: Banding) -> DataFrame:
+    """``near_duplicates`` with the ``row_key`` of each row."""
     n_registers = banding.n_registers
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,21 +84,24 @@ def near_duplicates(docs: DataFrame, banding: Banding = BANDING_85) -> DataFrame
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch["doc_id"].slice(block.first_row, block.n_texts),
+                        "row_key": batch["row_key"].slice(block.first_row, block.n_texts),
                         "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                         "set_key": pa.array(set_keys(sets), pa.binary()),
                         "registers": pa.array(sketch_sets(sets, n_registers), pa.binary()),
                     }
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", _row_key().alias("row_key"))
     sketched = saved(
-        map_batches(texts, sketch, "doc_id long, n_shingles long, set_key binary, registers binary"), "sketches"
+        map_batches(texts, sketch, "doc_id long, row_key long, n_shingles long, set_key binary, registers binary"),
+        "sketches",
     )
     distinct = saved(
         sketched.where("set_key is not null")
         .groupBy("set_key")
         .agg(
             F.min("doc_id").alias("first_id"),
+            F.min("row_key").alias("row_key"),
             F.first("n_shingles").alias("size"),
             F.first("registers").alias("registers"),
         ),
@@ -96,8 +109,11 @@ def near_duplicates(docs: DataFrame, banding: Banding = BANDING_85) -> DataFrame
     )
 
     def items_of(keys: DataFrame) -> DataFrame:
-        wanted = keys.join(distinct, "set_key").select(F.col("first_id").alias("doc_id"), "set_key")
-        return map_batches(texts.join(wanted, "doc_id"), _items, "set_key binary, items array<long>")
+        wanted = keys.join(distinct, "set_key").select("row_key")
+        # Rows without an id share their key with each copy of their text; one is enough.
+        nameless = texts.where("doc_id is null").groupBy("row_key").agg(F.first("text").alias("text"))
+        sources = texts.where("doc_id is not null").select("row_key", "text").union(nameless)
+        return map_batches(sources.join(wanted, "row_key").select("text"), _items, "set_key binary, items array<long>")
 
     sketches = distinct.select("set_key", "size", "registers")
     groups = similar_groups(shared_buckets(sketches, banding), items_of, banding, sketches)
@@ -108,13 +124,14 @@ def near_duplicates(docs: DataFrame, banding: Banding = BANDING_85) -> DataFrame
     named = placed.join(smallest, "component").select("set_key", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return (
-        sketched.select("doc_id", "n_shingles", "set_key")
+        sketched.select("doc_id", "row_key", "n_shingles", "set_key")
         .join(named, "set_key", "left")
         .select(
             "doc_id",
             "n_shingles",
             component.alias("component_id"),
             F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
+            "row_key",
         )
     )
 
@@ -132,9 +149,10 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_near_duplicates(docs: DataFrame, banding: Banding = BANDING_80) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all columns."""
-    dropped = near_duplicates(docs, banding).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all columns. Where an id
+    repeats with another text, only the row whose text has a similar one goes."""
+    dropped = _placed_rows(docs, banding).where("not kept").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_row"))
+    return docs.join(dropped, (F.col("doc_id") == F.col("_id")) & (_row_key() == F.col("_row")), "left_anti")
 
 
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

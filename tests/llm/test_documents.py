@@ -218,3 +218,34 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     repeated = known.union(spark.createDataFrame([(7, bad), (8, good)], "doc_id long, text string"))
     kept = {(r.doc_id, r.text) for r in quality.drop_low_quality(repeated, labels.where("doc_id not in (7, 8)")).collect()}
     assert {(7, f"{good}7"), (8, good)} <= kept and not {(7, bad), (8, f"{bad}8")} & kept
+    item = "Which river crosses the old town of Lindau twice? The small river Argen does, said nobody ever"
+    leaky = spark.createDataFrame([(5, f"Read this. {item}"), (5, "clean text"), (None, item), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "Who wrote this book? Nobody knows it")], "item_id long, text string")
+    assert {tuple(r) for r in benchmark_leaks.drop_leaks(leaky, items).collect()} == {(5, "clean text"), (None, None)}
+    rng = random.Random(3)
+    long, other = _prose(rng, 80), _prose(rng, 80)
+    near = spark.createDataFrame([(5, long), (9, f"{long} end"), (9, other), (5, None)], "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates.drop_near_duplicates(near).collect()} == {(5, long), (9, other), (5, None)}
+
+
+def test_rows_without_an_id_link_others(spark):
+    words = _prose(random.Random(8), 104).split()
+    # Each text shares 90 % with the next one; the first and the last share less than 85 %.
+    texts = [" ".join(words[i : i + 94]) for i in (0, 5, 10)]
+    rows = [(1, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.component_id, r.kept) for r in found} == {1: (1, True), None: (1, True), 3: (1, False)}
+    apart = near_duplicates.near_duplicates(spark.createDataFrame([rows[0], rows[3]], "doc_id long, text string"))
+    assert {r.component_id for r in apart.collect()} == {1, 3}
+
+
+def test_item_scores_do_not_depend_on_the_split(spark, monkeypatch):
+    rng = random.Random(12)
+    items = [(i, f"{_prose(rng, 12)}? {_prose(rng, 8)}") for i in range(60)]
+    texts = [(i, f"{_prose(rng, 50)} {' '.join(w for w in text.split() if rng.random() > 0.1)}") for i, text in items]
+    tables = [spark.createDataFrame(rows, f"{name} long, text string") for rows, name in ((texts, "doc_id"), (items, "item_id"))]
+    whole = {tuple(r) for r in benchmark_leaks.benchmark_leaks(*tables).collect()}
+    assert len(whole) > 30
+    monkeypatch.setattr(benchmark_leaks, "INDEX_ITEMS", 13)
+    parts = {r[:2]: r[2:] for r in map(tuple, benchmark_leaks.benchmark_leaks(*tables).collect())}
+    assert parts == {r[:2]: pytest.approx(r[2:], abs=1e-5) for r in whole}
