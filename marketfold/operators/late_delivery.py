@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketfold.session import new_folder
+
 HOLDOUT_DAYS = 179
 PLACES = ["customer_state", "seller_state"]
 NUMBERS = ["promised_days", "log_promised_days", "n_lines", "n_sellers", "freight", "same_state", "weekend"]
@@ -63,6 +65,18 @@ def lateness_model() -> Pipeline:
     )
 
 
+def train_lateness_model(known: DataFrame) -> PipelineModel:
+    """Fit the model on orders with a ``label``, and store its regression in a new folder.
+
+    A regression that was just fitted keeps its training summary, and with it the session,
+    which can't be sent to tasks once the session has observed metrics. A stored one has
+    only its coefficients."""
+    *features, regression = lateness_model().fit(known).stages
+    folder = new_folder(known.sparkSession, "lateness-model")
+    regression.save(folder)
+    return PipelineModel([*features, LogisticRegressionModel.load(folder)])
+
+
 def predict_late_delivery(
     orders: DataFrame, customers: DataFrame, lines: DataFrame, sellers: DataFrame, holdout_days: int = HOLDOUT_DAYS
 ) -> DataFrame:
@@ -85,6 +99,6 @@ def predict_late_delivery(
     shares = known.agg(F.avg(F.col("is_late").cast("double"))).first()[0]
     if not shares or shares == 1:
         return asked.select("order_id", F.lit(shares or 0.0).alias("late_probability"), "is_late")
-    model = lateness_model().fit(known.withColumn("label", F.col("is_late").cast("double")))
+    model = train_lateness_model(known.withColumn("label", F.col("is_late").cast("double")))
     probability = vector_to_array("probability")[1].alias("late_probability")
     return model.transform(asked).select("order_id", probability, "is_late")

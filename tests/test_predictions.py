@@ -4,6 +4,7 @@ what came later."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketfold.operators.demand import forecast_category_demand
@@ -25,6 +26,13 @@ def test_late_orders_rank_above_punctual_ones(spark, data_dir, folder):
     assert _pairs_ranked_right(rows) >= 0.75
 
 
+def test_late_orders_are_predicted_after_metrics_were_observed(spark, sf0001):
+    rows = Observation("rows")
+    spark.range(5).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get == {"n": 5}
+    assert len(jobs.predict_late_delivery(spark, sf0001).collect()) > 20
+
+
 def test_what_happens_later_changes_no_prediction(spark, sf0001):
     orders, *others = [jobs.typed_table(spark, sf0001, name) for name in ("orders", "customers", "items", "sellers")]
     last = orders.agg(F.max(F.col("order_purchase_timestamp").cast("date"))).first()[0]
