@@ -157,14 +157,19 @@ class OrderMartUpdater:
         named = named.distinct()
         rows = {t: self._newest(t, self._versions(t, merge).join(named, "order_id", "left_semi")) for t in FACT_TABLES}
         now = _fact(rows).withColumn("_gone", F.lit(False))
-        before = self.read_fact_orders().join(named, "order_id", "left_semi").select("order_id", "order_date")
-        left = before.join(now.select("order_id", F.col("order_date").alias("_date")), "order_id", "left").where(
-            "order_date is distinct from _date"
-        )
+        dated = S.stg_orders(rows["orders"]).select("order_id", F.col("order_date").alias("_date"))
+        stored = self._versions("fact_orders").join(named, "order_id", "left_semi")
+        before = self._newest("fact_orders", stored).select("order_id", "order_date")
+        left = before.join(dated, "order_id", "left").where("order_date is distinct from _date")
         left = left.select("order_id", "order_date", F.lit(True).alias("_gone"))
-        # In order of date, so that later reads of a few dates skip the other files.
-        rows = now.unionByName(left, allowMissingColumns=True).repartitionByRange("order_date", "order_id")
-        rows.sortWithinPartitions("order_date").write.parquet(self._part("fact_orders", merge))
+        # Kept while it is written: ranges are first found from all rows, then filled.
+        rows = now.unionByName(left, allowMissingColumns=True).persist()
+        try:
+            # In order of date, so that later reads of a few dates skip the other files.
+            ranges = rows.repartitionByRange("order_date", "order_id")
+            ranges.sortWithinPartitions("order_date").write.parquet(self._part("fact_orders", merge))
+        finally:
+            rows.unpersist()
         # As many as the calendar has at most.
         return sorted(r[0] for r in self._written("fact_orders", merge).select("order_date").distinct().collect())
 
