@@ -41,8 +41,9 @@ class Lines:
         counts = np.diff(np.searchsorted(breaks, offsets)) + 1
         self.owner = np.repeat(np.arange(block.n_texts), counts)
         self.number = np.arange(len(self.starts)) - np.repeat(np.cumsum(counts) - counts, counts)
-        ink = np.concatenate(([0], np.cumsum(words.WHITE_SPACE[data], dtype=np.int64)))
-        self.filled = np.flatnonzero(ink[self.ends] > ink[self.starts])
+        ink = np.append((data != 0x20) & (data - np.uint8(0x09) > 4), False)
+        # Each range goes on to the next line's start, past a line feed at most.
+        self.filled = np.flatnonzero(np.logical_or.reduceat(ink, self.starts) & (self.ends > self.starts))
         self.keys = words.hash_ranges(data, self.starts[self.filled], self.ends[self.filled])
 
     def shingles(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +70,15 @@ def line_sets(column: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingles of each line of a column of lower-case lines."""
     block = words.whole_block(column)
     values, bounds = shingles(block.data, block.offsets[:-1], block.offsets[1:])
-    return [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return [_distinct(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, which is several times slower on such short arrays."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
 
 
 def _binary(keys: np.ndarray) -> pa.Array:
@@ -79,17 +88,6 @@ def _binary(keys: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in words.text_blocks(batch["text"]):
-            lines = Lines(block)
-            place = np.full(len(lines.starts), -1)
-            place[lines.filled] = np.arange(len(lines.filled))
-            keys = _binary(lines.keys).take(pa.array(place, mask=place < 0))
-            ids = batch["doc_id"].take(pa.array(block.first_row + lines.owner))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(lines.number), keys], ["doc_id", "line", "set_key"])
-
-
 def _send_bands(banding: Banding, parts: int):
     """Packed bucket keys and line keys of each block's distinct lines."""
 
@@ -123,6 +121,13 @@ def _shared(group: pa.Table) -> pa.Table:
     buckets, keys = (
         np.frombuffer(b"".join(group[name].to_pylist()), dtype=np.uint64) for name in ("buckets", "keys")
     )
+    order = np.argsort(buckets)
+    buckets, keys = buckets[order], keys[order]
+    # Most buckets hold one line once; only the others are sorted by key too.
+    repeated = np.zeros(len(keys), dtype=bool)
+    repeated[1:] = buckets[1:] == buckets[:-1]
+    repeated[:-1] |= repeated[1:]
+    buckets, keys = buckets[repeated], keys[repeated]
     order = np.lexsort((keys, buckets))
     buckets, keys = buckets[order], keys[order]
     new = np.ones(len(keys), dtype=bool)
@@ -150,12 +155,13 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
     return bitmap.ravel()
 
 
-def _lines_with_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """``(set_key, items)``: the lower-case text of every line in ``keys``, once,
-    and of some lines besides. Only these lines are shuffled, not whole texts."""
+def _numbered_lines(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``(doc_id, line, set_key, items)`` for every line; blank ones have no key.
+    ``items`` is the lower-case text of every line in ``keys``, at least once, and
+    of some lines besides, else null. So only these lines are shuffled, not whole texts."""
     bitmap = texts.sparkSession.sparkContext.broadcast(_key_filter(keys))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.text_blocks(batch["text"]):
                 lines = Lines(block)
@@ -164,12 +170,24 @@ def _lines_with_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
                 chosen = (bitmap.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
                 at = lines.filled[first[chosen]]
                 ranges = zip(lines.starts[at], lines.ends[at], strict=True)
-                spelled = [lines.block.data[a:b].tobytes().decode("utf-8") for a, b in ranges]
-                yield pa.RecordBatch.from_arrays(
-                    [_binary(found[chosen]), pa.array(spelled, pa.string())], ["set_key", "items"]
-                )
+                spelled = pa.array([lines.block.data[a:b].tobytes().decode("utf-8") for a, b in ranges], pa.string())
+                n = len(lines.starts)
+                columns = [
+                    batch["doc_id"].take(pa.array(block.first_row + lines.owner)),
+                    pa.array(lines.number),
+                    _spread(_binary(lines.keys), lines.filled, n),
+                    _spread(spelled, at, n),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "set_key", "items"])
+
+    return map_batches(texts, number, "doc_id long, line long, set_key binary, items string")
+
 
-    return map_batches(texts, find, "set_key binary, items string").dropDuplicates(["set_key"])
+def _spread(values: pa.Array, places: np.ndarray, length: int) -> pa.Array:
+    """A column of ``length`` rows with the values at these places, else null."""
+    source = np.full(length, -1)
+    source[places] = np.arange(len(places))
+    return values.take(pa.array(source, mask=source < 0))
 
 
 def duplicate_lines(docs: DataFrame, banding: Banding = BANDING) -> DataFrame:
@@ -185,14 +203,11 @@ def duplicate_lines(docs: DataFrame, banding: Banding = BANDING) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, round(total / PART_BYTES))
-    lines = saved(map_batches(texts, _number_lines, "doc_id long, line long, set_key binary"), "lines")
     sent = map_batches(texts, _send_bands(banding, parts), "part long, buckets binary, keys binary")
-    members = map_groups(sent, ["part"], _shared, "bucket long, set_key binary, n long")
-
-    def items_of(keys: DataFrame) -> DataFrame:
-        return _lines_with_keys(texts, keys)
-
-    groups = similar_groups(members, items_of, banding, unpack=line_sets).withColumnRenamed("id", "set_key")
+    members = saved(map_groups(sent, ["part"], _shared, "bucket long, set_key binary, n long"), "shared")
+    lines = saved(_numbered_lines(texts, members.select("set_key")), "lines")
+    spelled = lines.where("items is not null").select("set_key", "items").dropDuplicates(["set_key"])
+    groups = similar_groups(members, lambda _: spelled, banding, unpack=line_sets).withColumnRenamed("id", "set_key")
     placed = lines.join(groups, "set_key", "left").select(
         "doc_id", "line", F.coalesce("component", "set_key").alias("component")
     )

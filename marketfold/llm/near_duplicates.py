@@ -116,7 +116,7 @@ def _placed_rows(docs: DataFrame, banding: Banding) -> DataFrame:
         return map_batches(sources.join(wanted, "row_key").select("text"), _items, "set_key binary, items array<long>")
 
     sketches = distinct.select("set_key", "size", "registers")
-    groups = similar_groups(shared_buckets(sketches, banding), items_of, banding, sketches)
+    groups = similar_groups(saved(shared_buckets(sketches, banding), "buckets"), items_of, banding, sketches)
     placed = distinct.join(groups.withColumnRenamed("id", "set_key"), "set_key", "left").select(
         "set_key", "first_id", F.coalesce("component", "set_key").alias("component")
     )

@@ -25,7 +25,6 @@ from marketfold.llm import setsketch
 from marketfold.llm.components import connected_components
 from marketfold.llm.saved import saved
 from marketfold.llm.tasks import map_batches, map_groups
-from marketfold.llm.words import mix
 
 BLOCK_MEMBERS = 1000
 #: Small blocks are compared together, about so many sets at a time.
@@ -59,12 +58,12 @@ def similar_groups(
 ) -> DataFrame:
     """``(id, component)`` for every set that is linked to another one.
 
+    ``members`` is read several times, so it should be a saved table.
     ``items_of`` maps a frame of distinct ``set_key`` to ``(set_key, items)``, where
     ``items`` is an array of distinct longs or whatever ``unpack`` reads. With
     ``sketches(set_key, size, registers)``, pairs that these rule out are dropped
     before the sets are fetched.
     """
-    members = saved(members, "buckets")
     likely = _stars(members)
     if sketches is not None:
         likely = _likely(saved(likely, "stars"), sketches, banding)
@@ -213,34 +212,41 @@ def _compare_blocks(rest: DataFrame, items: DataFrame, banding: Banding, unpack:
     return map_groups(dealt, ["part"], links, "a binary, b binary").distinct()
 
 
-def _salted_sets(rows: pa.Table, unpack: Unpack) -> list[np.ndarray]:
-    """Each row's items, changed by its block so that only sets of one block meet."""
-    sets = (items.view(np.uint64) for chunk in rows["items"].chunks for items in unpack(chunk))
-    salts = mix(rows["block"].to_numpy().view(np.uint64))
-    return [items ^ salt for items, salt in zip(sets, salts, strict=True)]
-
-
 def _links_in_blocks(group: pa.Table, percent: int, unpack: Unpack) -> pa.Table:
     """For each asking set, one confirmed link to every other component of its block."""
-    found: list[tuple[bytes, bytes]] = []
-    asks = group["asks"].to_numpy()
-    if asks.any() and not asks.all():
-        asked, asking = group.filter(pa.array(~asks)), group.filter(pa.array(asks))
-        sets = _salted_sets(asked, unpack)
-        sizes = np.array([len(x) for x in sets])
-        values, owners = np.concatenate(sets), np.repeat(np.arange(len(sizes)), sizes)
-        order = np.argsort(values, kind="stable")
-        values, owners = values[order], owners[order]
-        keys, parts = asked["set_key"].to_pylist(), asked["component"].to_pylist()
-        names = zip(asking["set_key"].to_pylist(), asking["component"].to_pylist(), strict=True)
-        for own, (key, component) in zip(_salted_sets(asking, unpack), names, strict=True):
-            low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
-            hits = np.repeat(low - np.concatenate(([0], np.cumsum(high - low)[:-1])), high - low)
-            common = np.bincount(owners[hits + np.arange(len(hits))], minlength=len(sizes))
-            close = np.flatnonzero(common * 100 >= (sizes + len(own) - common) * percent)
-            reached = {component}
-            for i in close:
-                if parts[i] not in reached:
-                    reached.add(parts[i])
-                    found.append((key, keys[i]))
-    return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+    # A set stands in several blocks of a task, but is unpacked once.
+    encoded = group["set_key"].combine_chunks().dictionary_encode()
+    which, keys = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
+    new = np.zeros(len(which), dtype=bool)
+    new[np.unique(which, return_index=True)[1]] = True
+    once = group.select(["component", "items"]).filter(pa.array(new))
+    components = once["component"].to_pylist()
+    sets = [items for chunk in once["items"].chunks for items in unpack(chunk)]
+    blocks, asks = group["block"].to_numpy(), group["asks"].to_numpy()
+    order = np.argsort(blocks, kind="stable")
+    found: set[tuple[int, int]] = set()
+    for rows in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
+        asked, asking = which[rows[~asks[rows]]], which[rows[asks[rows]]]
+        if len(asked) and len(asking):
+            found.update(_links_in_block(asked, asking, sets, components, percent))
+    return pa.table({name: pa.array([keys[link[i]] for link in found], pa.binary()) for i, name in enumerate("ab")})
+
+
+def _links_in_block(
+    asked: np.ndarray, asking: np.ndarray, sets: list[np.ndarray], components: list[bytes], percent: int
+) -> Iterator[tuple[int, int]]:
+    """The links of one block, whose members are given as places in ``sets``."""
+    sizes = np.array([len(sets[i]) for i in asked])
+    values, owners = np.concatenate([sets[i] for i in asked]), np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(values)
+    values, owners = values[order], owners[order]
+    for one in asking:
+        own, reached = sets[one], {components[one]}
+        low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+        hits = np.repeat(low - np.concatenate(([0], np.cumsum(high - low)[:-1])), high - low)
+        common = np.bincount(owners[hits + np.arange(len(hits))], minlength=len(sizes))
+        for i in np.flatnonzero(common * 100 >= (sizes + len(own) - common) * percent):
+            other = asked[i]
+            if components[other] not in reached:
+                reached.add(components[other])
+                yield int(one), int(other)

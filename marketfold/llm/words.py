@@ -73,7 +73,8 @@ class TextBlock:
 
     def lowered(self) -> TextBlock:
         """The same texts with A-Z in lower case."""
-        return TextBlock(self.first_row, LOWER[self.data], self.offsets)
+        capital = (self.data - np.uint8(ord("A")) < 26).view(np.uint8)
+        return TextBlock(self.first_row, self.data | (capital << np.uint8(5)), self.offsets)
 
 
 @dataclass
